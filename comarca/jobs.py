@@ -290,7 +290,7 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     reports.report_schools_by_level(inp).write.parquet(f"{root}/_work/report_schools_by_level")
     report1 = spark.read.parquet(f"{root}/_work/report_schools_by_level")
 
-    trend_order = (*reports.MAIL_DOMAIN_ORDER, F.col("level").asc())
+    trend_order = (*reports.MAIL_DOMAIN_ORDER, "level")
     outputs = (
         ("report_schools_by_level", report1, reports.SCHOOLS_BY_LEVEL_ORDER),
         ("report_large_centres", reports.report_large_centres(inp), reports.LARGE_CENTRES_ORDER),
@@ -298,13 +298,13 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
         ("report_mail_domain", reports.report_mail_domain(inp), reports.MAIL_DOMAIN_ORDER),
         ("centres_by_province", reports.centres_by_province(totals), reports.CENTRES_BY_PROVINCE_ORDER),
         ("school_population_trend", reports.school_population_trend(report1), trend_order),
-        ("school_distribution", reports.school_distribution(totals), (F.col("province").asc_nulls_last(),)),
-        ("per_capita_rates", reports.per_capita_rates(totals), (F.col("department").asc_nulls_last(), F.col("department_id").asc())),
+        ("school_distribution", reports.school_distribution(totals), ("province",)),
+        ("per_capita_rates", reports.per_capita_rates(totals), ("department", "department_id")),
     )
     rows = []
     for name, df, order in outputs:
         path = f"{root}/{name}"
-        write_report_csv(df, path, order)
+        write_report_csv(df, path, reports.sort_columns(order))
         rows.append((name, read_report_csv(spark, path, df.schema).count()))
     return spark.createDataFrame(rows, "name string, rows bigint")
 
@@ -313,7 +313,7 @@ def report_csv_export_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Write report 3 as an indexed CSV and return the file read back."""
     path = out_dir or new_folder(spark, "report_department_totals_csv")
     report = reports.report_department_totals(_inputs(spark, tables_dir))
-    write_report_csv(report, path, reports.TOTALS_ORDER)
+    write_report_csv(report, path, reports.sort_columns(reports.TOTALS_ORDER))
     return read_report_csv(spark, path, report.schema)
 
 

@@ -57,12 +57,10 @@ def department_dim_wide(population: DataFrame, provinces: DataFrame) -> DataFram
     )
 
 
-def _asc(name: str) -> Column:
-    return F.col(name).asc_nulls_last()
-
-
-def _desc(name: str) -> Column:
-    return F.col(name).desc_nulls_last()
+def sort_columns(order: tuple[str, ...]) -> list[Column]:
+    """Sort columns of an order spec: a name sorts ascending, a name with a
+    leading '-' descending; NULL goes last either way."""
+    return [F.col(n[1:]).desc_nulls_last() if n.startswith("-") else F.col(n).asc_nulls_last() for n in order]
 
 
 def _count_by_department(df: DataFrame, name: str, cond: Column | None = None) -> DataFrame:
@@ -95,13 +93,13 @@ def report_schools_by_level(inp: ReportInputs) -> DataFrame:
         _zero("secondaries"),
         "pop_secondary",
     )
-    return out.orderBy(*SCHOOLS_BY_LEVEL_ORDER)
+    return out.orderBy(*sort_columns(SCHOOLS_BY_LEVEL_ORDER))
 
 
-SCHOOLS_BY_LEVEL_ORDER = (_asc("province"), _desc("primaries"), _asc("department"), _asc("department_id"))
-LARGE_CENTRES_ORDER = (_asc("province"), _desc("large_centres"), _asc("department"), _asc("department_id"))
-MAIL_DOMAIN_ORDER = (_asc("province"), _asc("department"), _asc("department_id"))
-CENTRES_BY_PROVINCE_ORDER = (_desc("centres"), _asc("province"))
+SCHOOLS_BY_LEVEL_ORDER = ("province", "-primaries", "department", "department_id")
+LARGE_CENTRES_ORDER = ("province", "-large_centres", "department", "department_id")
+MAIL_DOMAIN_ORDER = ("province", "department", "department_id")
+CENTRES_BY_PROVINCE_ORDER = ("-centres", "province")
 
 
 def report_large_centres(inp: ReportInputs, threshold: int = C.LARGE_CENTRE_SEATS) -> DataFrame:
@@ -110,7 +108,7 @@ def report_large_centres(inp: ReportInputs, threshold: int = C.LARGE_CENTRE_SEAT
     out = departments(inp).join(large, "department_id", "left").select(
         "province", "department", "department_id", _zero("large_centres")
     )
-    return out.orderBy(*LARGE_CENTRES_ORDER)
+    return out.orderBy(*sort_columns(LARGE_CENTRES_ORDER))
 
 
 def _department_totals(inp: ReportInputs, zero_fill: bool) -> DataFrame:
@@ -121,7 +119,7 @@ def _department_totals(inp: ReportInputs, zero_fill: bool) -> DataFrame:
     return joined.select("province", "department", "department_id", *counts, "pop_total")
 
 
-TOTALS_ORDER = (_desc("schools"), _desc("centres"), _asc("province"), _asc("department"), _asc("department_id"))
+TOTALS_ORDER = ("-schools", "-centres", "province", "department", "department_id")
 
 
 def report_department_totals(inp: ReportInputs, zero_fill: bool = True) -> DataFrame:
@@ -129,7 +127,7 @@ def report_department_totals(inp: ReportInputs, zero_fill: bool = True) -> DataF
 
     ``zero_fill=False`` leaves missing counts NULL, sorted after numbers.
     """
-    return _department_totals(inp, zero_fill).orderBy(*TOTALS_ORDER)
+    return _department_totals(inp, zero_fill).orderBy(*sort_columns(TOTALS_ORDER))
 
 
 def report_department_totals_v1(inp: ReportInputs) -> DataFrame:
@@ -146,7 +144,7 @@ def report_department_totals_v1(inp: ReportInputs) -> DataFrame:
         .join(centres, "department_id", "left")
     )
     out = joined.select("province", "department", "department_id", _zero("schools"), _zero("centres"), "pop_total")
-    return out.orderBy(*TOTALS_ORDER)
+    return out.orderBy(*sort_columns(TOTALS_ORDER))
 
 
 def report_mail_domain(inp: ReportInputs, pick: str = "max", first_label_rule: bool = False) -> DataFrame:
@@ -167,7 +165,7 @@ def report_mail_domain(inp: ReportInputs, pick: str = "max", first_label_rule: b
     out = departments(inp).join(chosen, "department_id", "left").select(
         "province", "department", "department_id", "domain"
     )
-    return out.orderBy(*MAIL_DOMAIN_ORDER)
+    return out.orderBy(*sort_columns(MAIL_DOMAIN_ORDER))
 
 
 def centres_by_province(totals: DataFrame) -> DataFrame:
@@ -175,7 +173,7 @@ def centres_by_province(totals: DataFrame) -> DataFrame:
     return (
         totals.groupBy("province")
         .agg(F.sum("centres").cast("bigint").alias("centres"))
-        .orderBy(*CENTRES_BY_PROVINCE_ORDER)
+        .orderBy(*sort_columns(CENTRES_BY_PROVINCE_ORDER))
     )
 
 
