@@ -82,10 +82,12 @@ def census_tidy_limit(
     return take_prefix(tidy, ["source"], "pos", n, bucket_rows).drop("source", "pos")
 
 
-def _recoded(tidy: DataFrame) -> DataFrame:
-    """Capital districts merged into one department; two codes corrected."""
+def _recoded(tidy: DataFrame, *keep: str) -> DataFrame:
+    """Capital districts merged into one department; two codes corrected;
+    ``keep`` columns pass through."""
     capital = F.coalesce(F.col("department").contains(C.CAPITAL_DISTRICT_WORD), F.lit(False))
     return tidy.select(
+        *keep,
         F.when(capital, F.lit(C.CAPITAL_DEPARTMENT_ID).cast("bigint"))
         .otherwise(remap_values(F.col("department_id"), C.CENSUS_CODE_FIXES))
         .alias("department_id"),
@@ -96,11 +98,13 @@ def _recoded(tidy: DataFrame) -> DataFrame:
     )
 
 
-def _band_aggregate(tidy: DataFrame) -> DataFrame:
-    """Per department: rows and people per band, all-age total, and the
-    smallest trimmed name. One shuffle; partial aggregation absorbs a hot
-    department before the exchange."""
-    rec = _recoded(tidy)
+def band_partials(tidy: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and department: rows and people per band, all-age
+    total, and the smallest trimmed name. One shuffle; partial aggregation
+    absorbs a hot department before the exchange. Every aggregate merges by
+    ``merge_band_partials``, so parts of the census (such as single sheets)
+    can be aggregated apart and combined later."""
+    rec = _recoded(tidy, *keys)
     aggs = []
     for _, band in C.AGE_BANDS:
         in_band = F.col("band") == band
@@ -108,7 +112,23 @@ def _band_aggregate(tidy: DataFrame) -> DataFrame:
         aggs.append(F.sum(F.when(in_band, F.col("people"))).alias(f"_people_{band}"))
     aggs.append(F.sum("people").alias("pop_total"))
     aggs.append(F.min(trim_white_space(F.col("department"))).alias("department"))
-    return rec.groupBy("department_id").agg(*aggs)
+    return rec.groupBy(*keys, "department_id").agg(*aggs)
+
+
+def merge_band_partials(partials: DataFrame) -> DataFrame:
+    """Combine band partials of the same department: counts and sums add
+    up, the smallest name wins."""
+    aggs = []
+    for _, band in C.AGE_BANDS:
+        aggs.append(F.sum(f"_rows_{band}").alias(f"_rows_{band}"))
+        aggs.append(F.sum(f"_people_{band}").alias(f"_people_{band}"))
+    aggs.append(F.sum("pop_total").alias("pop_total"))
+    aggs.append(F.min("department").alias("department"))
+    return partials.groupBy("department_id").agg(*aggs)
+
+
+def _band_aggregate(tidy: DataFrame) -> DataFrame:
+    return band_partials(tidy)
 
 
 def _wide_columns(agg: DataFrame, zero_missing: bool) -> DataFrame:
@@ -128,8 +148,12 @@ def _wide_columns(agg: DataFrame, zero_missing: bool) -> DataFrame:
 def population_wide(tidy: DataFrame) -> DataFrame:
     """Departments with rows in all three school-age bands: band and total
     populations. Departments lacking a band are dropped."""
-    agg = _band_aggregate(tidy)
-    complete = agg.filter(F.col("_rows_kindergarten") > 0) \
+    return population_wide_from_bands(_band_aggregate(tidy))
+
+
+def population_wide_from_bands(bands: DataFrame) -> DataFrame:
+    """``population_wide`` from per-department band aggregates."""
+    complete = bands.filter(F.col("_rows_kindergarten") > 0) \
         .filter(F.col("_rows_primary") > 0) \
         .filter(F.col("_rows_secondary") > 0)
     return _wide_columns(complete, zero_missing=False)

@@ -38,7 +38,7 @@ def school_table_flags(registry: DataFrame) -> DataFrame:
     return _mainstream(registry).select("school_id", _department_id().alias("department_id"), *flags)
 
 
-def _level_ids() -> F.Column:
+def level_ids() -> F.Column:
     """Array of the level ids a listing offers (zero to three entries)."""
     offered = F.array(*[F.when(any_flag(cols, 1) == 1, F.lit(level_id).cast("bigint")) for level_id, _, cols in C.SCHOOL_LEVELS])
     return F.filter(offered, lambda x: x.isNotNull())
@@ -49,7 +49,15 @@ def school_levels(registry: DataFrame) -> DataFrame:
     level_id. The generator replaces a join to the level lookup: an OR over
     three flag columns would otherwise plan as a nested-loop join."""
     return _mainstream(registry).select(
-        "school_id", _department_id().alias("department_id"), F.explode(_level_ids()).alias("level_id")
+        "school_id", _department_id().alias("department_id"), F.explode(level_ids()).alias("level_id")
+    )
+
+
+def school_listing_levels(registry: DataFrame) -> DataFrame:
+    """Per mainstream listing: department_id and whether it offers at least
+    one level of the model."""
+    return _mainstream(registry).select(
+        _department_id().alias("department_id"), (F.size(level_ids()) > 0).alias("has_level")
     )
 
 
