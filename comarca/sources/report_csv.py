@@ -3,7 +3,7 @@
 The format matches spreadsheet-style exports: the header starts with an
 empty name, each data row starts with its position in the report's order,
 text keeps its spaces, fields with commas, quotes or line breaks are quoted
-with inner quotes doubled, and NULL is an empty field.
+with inner quotes doubled, and NULL (like empty text) is an empty field.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
