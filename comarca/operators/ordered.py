@@ -72,6 +72,27 @@ def carry_forward(
     return out.drop(*drop)
 
 
+def _prefix_offsets(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Per row of ``counts`` (one per bucket, ``_n`` rows each): ``_offset``,
+    the number of rows in all earlier buckets in ``keys`` order.
+
+    A distributed prefix sum, so the number of buckets (one per file even
+    for small files) is never gathered in one task: the summary is range
+    partitioned on ``keys`` and checkpointed, which fixes each row's range;
+    each range sums its own rows, and the ranges are offset by a table with
+    one row per range.
+    """
+    ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(*keys, "_part", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_local"))
+    # One row per range: small enough for a single ordered pass.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = ranged.groupBy("_part").agg(F.sum("_n").alias("_total")).select(
+        "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base")
+    )
+    return local.join(bases, "_part").select(*keys, (F.col("_base") + F.col("_local")).alias("_offset"))
+
+
 def row_id(
     df: DataFrame,
     by: Sequence[str],
@@ -84,15 +105,15 @@ def row_id(
 
     Unlike ``monotonically_increasing_id`` the ids have no gaps. Each bucket
     numbers its rows in parallel; its offset is the number of rows in all
-    earlier buckets, computed over a table with one row per bucket.
-    Rows sharing a position must be identical copies.
+    earlier buckets, a distributed prefix sum over one row per bucket.
+    Rows sharing a position must be identical copies. Needs the session's
+    checkpoint folder.
     """
     marked = _with_bucket(df, order, bucket_rows)
     keys = [*by, _BUCKET]
     counts = marked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: small enough for a single ordered pass.
-    earlier = Window.orderBy(*[F.col(k).asc() for k in keys]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offsets = _prefix_offsets(counts, keys, parts)
     within = Window.partitionBy(*keys).orderBy(order)
     numbered = marked.withColumn("_rank", F.row_number().over(within))
     return (
