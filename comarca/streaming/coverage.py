@@ -2,12 +2,14 @@
 arrive.
 
 - Department populations: census sheets arrive as workbooks, each sheet
-  whole in one file. Each micro-batch reduces its sheets to band partials
-  per (sheet, department) and writes them into a table partitioned by
-  sheet with dynamic partition overwrite, so a replayed batch, or a sheet
-  delivered again, replaces its own partials instead of adding to them.
-  The current populations merge the partials (one small aggregate over
-  sheets x departments) and apply the same rules as the batch plan.
+  whole in one file, so a micro-batch always holds whole sheets. Each
+  batch reduces its sheets to band partials per department and writes them
+  into a table partitioned by batch id with dynamic partition overwrite.
+  A replayed batch reads the same files (the file source logs them) and
+  replaces its own partition instead of adding to it, and a file already
+  logged is never read again. The current populations merge the partials
+  (one small aggregate over batches x departments) and apply the same
+  rules as the batch plan.
 - Centre and school counts: stateful streaming aggregates per department.
   State holds one row per department, so it is bounded by the geography,
   not by the data; every trigger writes the complete counts.
@@ -50,11 +52,12 @@ def start_population_stream(
     target = f"{state_dir.rstrip('/')}/{PARTIALS}"
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partials = census.band_partials(census.census_tidy_positions(batch), "source")
+        partials = census.band_partials(census.census_tidy_positions(batch))
         (
-            partials.write.mode("overwrite")
+            partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source")
+            .partitionBy("batch_id")
             .parquet(target)
         )
 
