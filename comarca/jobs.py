@@ -8,15 +8,16 @@ Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comarca.plans import census, directory, registry, reports
 from comarca.plans.sql import run_statements
 from comarca.plans.model import build_model, report_inputs, report_inputs_from_model
 from comarca.sources import tables
 from comarca.sources.report_csv import read_report_csv, write_report_csv
-from comarca.sources.snapshots import read_snapshot
+from comarca.sources.snapshots import read_snapshot, write_tables
 from comarca.sources.workspace import new_folder
 
 
@@ -285,10 +286,11 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     run, _ = build_model(spark, _cells(spark, tables_dir), registry_rows, centres, model_root)
     inp = report_inputs_from_model(read_snapshot(spark, model_root, run), registry_rows, centres)
 
-    reports.report_department_totals(inp).write.parquet(f"{root}/_work/report_department_totals")
-    totals = spark.read.parquet(f"{root}/_work/report_department_totals")
-    reports.report_schools_by_level(inp).write.parquet(f"{root}/_work/report_schools_by_level")
-    report1 = spark.read.parquet(f"{root}/_work/report_schools_by_level")
+    work = {"report_department_totals": reports.report_department_totals(inp), "report_schools_by_level": reports.report_schools_by_level(inp)}
+    paths = {name: f"{root}/_work/{name}" for name in work}
+    write_tables(spark, paths, work)
+    totals = spark.read.parquet(paths["report_department_totals"])
+    report1 = spark.read.parquet(paths["report_schools_by_level"])
 
     trend_order = (*reports.MAIL_DOMAIN_ORDER, "level")
     outputs = (
@@ -301,11 +303,16 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
         ("school_distribution", reports.school_distribution(totals), ("province",)),
         ("per_capita_rates", reports.per_capita_rates(totals), ("department", "department_id")),
     )
-    rows = []
-    for name, df, order in outputs:
+
+    def export(name: str, df: DataFrame, order: tuple[str, ...]) -> tuple[str, int]:
         path = f"{root}/{name}"
         write_report_csv(df, path, reports.sort_columns(order))
-        rows.append((name, read_report_csv(spark, path, df.schema).count()))
+        return name, read_report_csv(spark, path, df.schema).count()
+
+    # Each export is a small job; submitting them from several driver
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        rows = list(pool.map(lambda o: export(*o), outputs))
     return spark.createDataFrame(rows, "name string, rows bigint")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from comarca.functions.codes import floor_or_zero
 from comarca.plans import census, directory, registry
 from comarca.plans.reports import ReportInputs, department_dim
-from comarca.sources.snapshots import write_snapshot
+from comarca.sources.snapshots import write_snapshot, write_tables
 from comarca.sources.workspace import new_run_id
 
 MODEL_TABLE_NAMES = (
@@ -57,17 +57,20 @@ def build_model(
     run = new_run_id()
     work = f"{root.rstrip('/')}/{run}/_work"
 
-    census.population_wide(census.census_tidy(cells)).write.parquet(f"{work}/population_wide")
-    population = spark.read.parquet(f"{work}/population_wide")
-
     keyed = directory.keyed_centres(centres.select("source", "pos", "department_id", "capacity", "mail"))
-    keyed.select(
-        "centre_id",
-        F.coalesce(F.col("department_id"), F.lit(0)).cast("bigint").alias("department_id"),
-        floor_or_zero(F.col("capacity")).alias("capacity"),
-        "mail",
-    ).write.parquet(f"{work}/keyed_centres")
-    keyed_back = spark.read.parquet(f"{work}/keyed_centres")
+    shared = {
+        "population_wide": census.population_wide(census.census_tidy(cells)),
+        "keyed_centres": keyed.select(
+            "centre_id",
+            F.coalesce(F.col("department_id"), F.lit(0)).cast("bigint").alias("department_id"),
+            floor_or_zero(F.col("capacity")).alias("capacity"),
+            "mail",
+        ),
+    }
+    paths = {name: f"{work}/{name}" for name in shared}
+    write_tables(spark, paths, shared)
+    population = spark.read.parquet(paths["population_wide"])
+    keyed_back = spark.read.parquet(paths["keyed_centres"])
 
     tables = {
         "province_dim": directory.province_dim(centres),

@@ -10,6 +10,7 @@ without deleting anything an earlier run wrote.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,25 @@ from comarca.sources.workspace import new_run_id
 MANIFEST = "_manifest"
 
 
+def write_tables(spark: SparkSession, paths: Mapping[str, str], tables: Mapping[str, DataFrame], threads: int = 8) -> dict[str, int]:
+    """Write independent tables at the same time and return their row
+    counts (read back from storage).
+
+    Each write is its own Spark job, submitted from its own driver thread,
+    so the scheduler runs the small jobs side by side instead of one after
+    another. The first failure is raised once every write has ended.
+    """
+
+    def write(name: str) -> int:
+        tables[name].write.mode("errorifexists").parquet(paths[name])
+        return spark.read.parquet(paths[name]).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        futures = {name: pool.submit(write, name) for name in tables}
+        wait(futures.values())
+    return {name: f.result() for name, f in futures.items()}
+
+
 def write_snapshot(spark: SparkSession, root: str, tables: Mapping[str, object], run_id: str | None = None) -> DataFrame:
     """Write each table, then the manifest; return the manifest rows
     (name, rows) in the order given.
@@ -26,20 +46,21 @@ def write_snapshot(spark: SparkSession, root: str, tables: Mapping[str, object],
     ``tables`` maps a name to a DataFrame or to a callable taking the dict
     of tables already written (read back from storage) and returning one,
     so later tables can be derived from earlier ones without recomputing
-    their lineage.
+    their lineage. DataFrames are written first, side by side; callables
+    follow in the order given.
     """
     run = run_id or new_run_id()
     base = f"{root.rstrip('/')}/{run}"
-    written: dict[str, DataFrame] = {}
-    counts: list[tuple[str, int]] = []
+    paths = {name: f"{base}/{name}" for name in tables}
+    plain = {name: t for name, t in tables.items() if not callable(t)}
+    counts = write_tables(spark, paths, plain)
+    written = {name: spark.read.parquet(paths[name]) for name in plain}
     for name, table in tables.items():
-        df = table(written) if callable(table) else table
-        path = f"{base}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
-        counts.append((name, written[name].count()))
+        if callable(table):
+            counts.update(write_tables(spark, paths, {name: table(written)}))
+            written[name] = spark.read.parquet(paths[name])
     manifest = spark.createDataFrame(
-        [(i, name, rows, run) for i, (name, rows) in enumerate(counts)],
+        [(i, name, counts[name], run) for i, name in enumerate(tables)],
         "ordinal int, name string, rows bigint, run string",
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
