@@ -52,20 +52,23 @@ def box_summary(df: DataFrame, by: Sequence[str], col: str, approx: bool = False
     Quartiles interpolate linearly (exact) or come from a quantile sketch
     whose rank error is 1 / accuracy of n (``approx``). The whiskers are the
     most extreme values within 1.5 interquartile ranges of the box and never
-    fall inside it. Two aggregates and one join back on the group keys.
+    fall inside it, so a value lies beyond a whisker exactly when it lies
+    beyond the 1.5 IQR fence on that side. One aggregate, one join back on
+    the group keys and a second aggregate give everything.
     """
     value = F.col(col).cast("double")
     stats = df.groupBy(*by).agg(
         F.count(value).alias("n"), F.avg(value).alias("mean"), *_quartiles(col, approx)
     ).withColumn("_iqr", F.col("q3") - F.col("q1"))
-    joined = df.select(*by, value.alias("_v")).join(stats, list(by), "inner")
+    joined = df.select(*by, value.alias("_v")).join(stats.select(*by, "q1", "q3", "_iqr"), list(by), "inner")
     low_fence = F.col("q1") - F.lit(WHISKER_IQR) * F.col("_iqr")
     high_fence = F.col("q3") + F.lit(WHISKER_IQR) * F.col("_iqr")
     reach = joined.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("_hi"),
+        F.count(F.when((F.col("_v") < low_fence) | (F.col("_v") > high_fence), 1)).alias("outliers"),
     )
-    whiskers = stats.join(reach, list(by), "inner").select(
+    return stats.join(reach, list(by), "inner").select(
         *by,
         "n",
         "mean",
@@ -74,14 +77,8 @@ def box_summary(df: DataFrame, by: Sequence[str], col: str, approx: bool = False
         "q3",
         F.least(F.col("q1"), F.col("_lo")).alias("whisker_low"),
         F.greatest(F.col("q3"), F.col("_hi")).alias("whisker_high"),
+        "outliers",
     )
-    outside = (
-        df.select(*by, value.alias("_v"))
-        .join(whiskers.select(*by, "whisker_low", "whisker_high"), list(by), "inner")
-        .groupBy(*by)
-        .agg(F.count(F.when((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high")), 1)).alias("outliers"))
-    )
-    return whiskers.join(outside, list(by), "inner")
 
 
 def box_outliers(df: DataFrame, summary: DataFrame, by: Sequence[str], col: str) -> DataFrame:
