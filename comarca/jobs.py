@@ -227,6 +227,10 @@ def level_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.level_rates(_report1(spark, tables_dir))
 
 
+def level_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.level_coverage_gaps(_report1(spark, tables_dir))
+
+
 def school_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.school_distribution(_totals(spark, tables_dir))
 

@@ -225,6 +225,14 @@ def level_rates(report1: DataFrame) -> DataFrame:
     return level_rows(report1).withColumn("schools_per_1000", rate_per_thousand(F.col("schools"), F.col("people")))
 
 
+def level_coverage_gaps(report1: DataFrame) -> DataFrame:
+    """Departments and levels with children of the level's age band but no
+    mainstream school offering that level: the uncovered age groups."""
+    return level_rows(report1).filter((F.col("schools") == 0) & (F.col("people") > 0)).select(
+        "province", "department", "department_id", "level", "people"
+    )
+
+
 def school_distribution(totals: DataFrame, approx: bool = False) -> DataFrame:
     """Chart data: spread of schools per department within each province."""
     return box_summary(totals, ["province"], "schools", approx)

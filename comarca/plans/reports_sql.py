@@ -127,6 +127,12 @@ SELECT province, department, department_id, level, people, schools,
 FROM lvl
 """
 
+LEVEL_COVERAGE_GAPS_SQL = _BASE + """
+SELECT province, department, department_id, level, people
+FROM lvl
+WHERE schools = 0 AND people > 0
+"""
+
 SCHOOL_DISTRIBUTION_SQL = _BASE + """
 SELECT w.province, w.n, w.mean, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
        count(*) FILTER (WHERE r3.schools < w.whisker_low OR r3.schools > w.whisker_high) AS outliers

@@ -42,6 +42,7 @@ CENSUS = {
     "school_population_trend": (jobs.school_population_trend_job, ps.SCHOOL_POPULATION_TREND_SQL),
     "school_trend_by_province": (jobs.school_trend_by_province_job, ps.SCHOOL_TREND_BY_PROVINCE_SQL),
     "level_rates": (jobs.level_rates_job, ps.LEVEL_RATES_SQL),
+    "level_coverage_gaps": (jobs.level_coverage_gaps_job, ps.LEVEL_COVERAGE_GAPS_SQL),
     "school_distribution": (jobs.school_distribution_job, ps.SCHOOL_DISTRIBUTION_SQL),
     "school_distribution_outliers": (jobs.school_distribution_outliers_job, ps.SCHOOL_DISTRIBUTION_OUTLIERS_SQL),
     "per_capita_rates": (jobs.per_capita_rates_job, ps.PER_CAPITA_RATES_SQL),
