@@ -18,10 +18,13 @@ def _norm(v):
     return v
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(tables_dir: str | dict[str, str], sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the raw tables of one folder, or of the folder each
+    table name maps to."""
+    folders = tables_dir if isinstance(tables_dir, dict) else {t: tables_dir for t in TABLES}
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folders[t]}/{t}.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()

@@ -10,6 +10,9 @@ from __future__ import annotations
 import pytest
 
 from comarca import jobs
+from comarca.plans import reports
+from comarca.plans.model import report_inputs
+from comarca.sources import tables
 from comarca.plans import census_sql as cs
 from comarca.plans import directory_sql as ds
 from comarca.plans import registry_sql as rs
@@ -100,3 +103,29 @@ def test_census_text_in_data_rows_fails_the_job(spark, name):
     job, _ = CENSUS[name]
     with pytest.raises(Exception, match="not integer text"):
         job(spark, data_dir("odd")).collect()
+
+
+REPORTS_OVER_ODD_LISTINGS = {
+    "report_schools_by_level": (reports.report_schools_by_level, ps.REPORT_SCHOOLS_BY_LEVEL_SQL),
+    "report_large_centres": (reports.report_large_centres, ps.REPORT_LARGE_CENTRES_SQL),
+    "report_department_totals": (reports.report_department_totals, ps.REPORT_DEPARTMENT_TOTALS_SQL),
+    "report_mail_domain": (reports.report_mail_domain, ps.REPORT_MAIL_DOMAIN_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS_OVER_ODD_LISTINGS))
+def test_reports_over_odd_listings_match_sql(spark, name):
+    # A clean census with the registry and directory that carry NULLs,
+    # repeated rows and repeated keys.
+    folders = {"census_cells": data_dir("sf0.01"), "school_registry": data_dir("odd"), "culture_centres": data_dir("odd")}
+    inp = report_inputs(
+        tables.census_cells(spark, folders["census_cells"]),
+        tables.school_registry(spark, folders["school_registry"]),
+        tables.culture_centres(spark, folders["culture_centres"]),
+    )
+    plan, sql = REPORTS_OVER_ODD_LISTINGS[name]
+    df = plan(inp)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(folders, sql)
+    assert df.columns == cols
+    assert multiset(got) == multiset(want), diff(got, want)
