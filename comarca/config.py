@@ -57,7 +57,7 @@ TREND_LEVELS = (
 # Centres with capacity strictly above this count as large.
 LARGE_CENTRE_SEATS = 100
 
-# Fixed row cut of the census, as in the original cleaning step.
+# Fixed row cut of the census kept by the published cleaning step.
 CENSUS_ROW_CUT = 53949
 
 # White space as Python's str.split() understands it: the ASCII controls

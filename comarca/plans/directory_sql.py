@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the directory queries, over the raw
+"""DuckDB statements for the directory queries, over the raw
 ``culture_centres`` table; tests compare each with its plan."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole jobs: the row count of every
+"""DuckDB statements for the whole jobs: the row count of every
 table the model job writes and of every report the reports job writes, each
 from the statement of that table over the three raw tables."""
 

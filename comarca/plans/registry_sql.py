@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the school registry queries, over the
+"""DuckDB statements for the school registry queries, over the
 raw ``school_registry`` table; tests compare each with its plan."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, chart datasets and
+"""DuckDB statements for the reports, chart datasets and
 follow-ups, built from the census, directory and registry statements over
 the three raw tables; tests compare each with its plan."""
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against its SQL statement, run by DuckDB over the same tables.
 
 Results are compared as multisets (doubles rounded to 6 places) with the
 same column names, on the regular tables and on the small tables with
