@@ -3,20 +3,19 @@ arrive.
 
 - Department populations: census sheets arrive as workbooks, each sheet
   whole in one file, so a micro-batch always holds whole sheets. Each
-  batch reduces its sheets to band partials per department and writes them
-  into a table partitioned by batch id with dynamic partition overwrite.
-  A replayed batch reads the same files (the file source logs them) and
-  replaces its own partition instead of adding to it, and a file already
-  logged is never read again. The current populations merge the partials
-  (one small aggregate over batches x departments) and apply the same
-  rules as the batch plan.
+  batch reduces its sheets to band partials per department; the current
+  populations merge the partials of all batches (one small aggregate over
+  batches x departments) and apply the same rules as the batch plan.
 - Centre and school counts: stateful streaming aggregates per department.
   State holds one row per department, so it is bounded by the geography,
   not by the data; every trigger writes the complete counts.
 
-Every stream keeps its offsets and state in a checkpoint folder; a restart
-with the same folder resumes after the last committed batch, so no file is
-counted twice.
+Batch outputs go through ``streaming.sink``: a replayed batch adds a new
+attempt and readers take one committed attempt per batch, so nothing is
+counted twice and nothing is deleted. Every stream keeps its offsets and
+state in a checkpoint folder; a restart with the same folder resumes after
+the last committed batch, and the file source never reads a logged file
+again.
 """
 
 from __future__ import annotations
@@ -29,9 +28,10 @@ from comarca import config as C
 from comarca.plans import census, directory, registry
 from comarca.schemas import CULTURE_CENTRES, without
 from comarca.sources.ingest import CSV_OPTIONS, read_census_workbooks, read_school_workbooks
+from comarca.streaming.sink import committed_rows, latest_rows, write_batch
 
 PARTIALS = "band_partials"
-CURRENT = "current"
+CURRENT = "counts"
 
 
 def _start(stream: DataFrame, name: str, checkpoint_dir: str, sink, output_mode: str) -> StreamingQuery:
@@ -52,14 +52,7 @@ def start_population_stream(
     target = f"{state_dir.rstrip('/')}/{PARTIALS}"
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partials = census.band_partials(census.census_tidy_positions(batch))
-        (
-            partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(target)
-        )
+        write_batch(census.band_partials(census.census_tidy_positions(batch)), target, batch_id)
 
     return _start(cells, "population_wide", checkpoint_dir, write_partials, "append")
 
@@ -67,7 +60,7 @@ def start_population_stream(
 def population_wide_current(spark: SparkSession, state_dir: str) -> DataFrame:
     """Department populations over every sheet processed so far, by the
     rules of ``population_wide``."""
-    partials = spark.read.parquet(f"{state_dir.rstrip('/')}/{PARTIALS}")
+    partials = committed_rows(spark, f"{state_dir.rstrip('/')}/{PARTIALS}").drop("batch_id")
     return census.population_wide_from_bands(census.merge_band_partials(partials))
 
 
@@ -76,7 +69,7 @@ def population_wide_current(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _complete_to(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_batch(batch, target, batch_id)
 
     return write
 
@@ -111,4 +104,4 @@ def start_school_counts_stream(
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts written by the latest trigger of a counts stream."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{CURRENT}")
+    return latest_rows(spark, f"{out_dir.rstrip('/')}/{CURRENT}")

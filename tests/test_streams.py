@@ -82,3 +82,20 @@ def test_centre_counts_stream_counts_every_row_once(spark, scratch_dir):
     got = current_counts(spark, out)
     assert multiset([tuple(r) for r in got.collect()]) == multiset([tuple(r) for r in want.collect()])
     assert got.agg(F.sum("centres")).first()[0] == centres.count()
+
+
+def test_sink_counts_a_replayed_batch_once_and_skips_uncommitted_attempts(spark, scratch_dir):
+    from comarca.streaming.sink import DATA, committed_rows, latest_rows, write_batch
+
+    root = os.path.join(scratch_dir, "sink")
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "department_id long, n long")
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)  # the same batch replayed after a failure
+    write_batch(rows.withColumn("n", F.col("n") + 1), root, 1)
+    # An attempt that stopped before its commit row.
+    rows.write.parquet(os.path.join(root, DATA, "batch_id=2", "attempt=astopped"))
+    got = committed_rows(spark, root)
+    assert sorted((r["batch_id"], r["department_id"], r["n"]) for r in got.collect()) == [
+        (0, 1, 10), (0, 2, 20), (1, 1, 11), (1, 2, 21),
+    ]
+    assert sorted(tuple(r) for r in latest_rows(spark, root).collect()) == [(1, 11), (2, 21)]
