@@ -72,17 +72,26 @@ def carry_forward(
     return out.drop(*drop)
 
 
-def _prefix_offsets(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+def _prefix_offsets(counts: DataFrame, keys: Sequence[str], parts: int, checkpoint: bool | None = None) -> DataFrame:
     """Per row of ``counts`` (one per bucket, ``_n`` rows each): ``_offset``,
     the number of rows in all earlier buckets in ``keys`` order.
 
     A distributed prefix sum, so the number of buckets (one per file even
     for small files) is never gathered in one task: the summary is range
-    partitioned on ``keys`` and checkpointed, which fixes each row's range;
-    each range sums its own rows, and the ranges are offset by a table with
-    one row per range.
+    partitioned on ``keys``, each range sums its own rows, and the ranges
+    are offset by a table with one row per range. Both branches must see the
+    same ranges: the ranged summary is checkpointed when the session has a
+    checkpoint folder (``checkpoint=None`` decides from that), otherwise
+    both read one shared exchange, which needs exchange reuse.
     """
-    ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    spark = counts.sparkSession
+    if checkpoint is None:
+        checkpoint = spark.sparkContext.getCheckpointDir() is not None
+    ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
+    if checkpoint:
+        ranged = ranged.checkpoint()
+    elif spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise RuntimeError("gap-free ids need spark.checkpoint.dir or spark.sql.exchange.reuse")
     within = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(*keys, "_part", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_local"))
     # One row per range: small enough for a single ordered pass.
@@ -106,8 +115,7 @@ def row_id(
     Unlike ``monotonically_increasing_id`` the ids have no gaps. Each bucket
     numbers its rows in parallel; its offset is the number of rows in all
     earlier buckets, a distributed prefix sum over one row per bucket.
-    Rows sharing a position must be identical copies. Needs the session's
-    checkpoint folder.
+    Rows sharing a position must be identical copies.
     """
     marked = _with_bucket(df, order, bucket_rows)
     keys = [*by, _BUCKET]

@@ -96,3 +96,18 @@ def test_census_tidy_limit_with_small_buckets_matches_sql(spark):
     assert "3000" in sql
     _, want = duckdb_rows(tables, sql)
     assert multiset([tuple(r) for r in got.collect()]) == multiset(want)
+
+
+@pytest.mark.parametrize("checkpoint", [True, False])
+def test_prefix_offsets_with_and_without_checkpoint(spark, checkpoint):
+    from comarca.operators.ordered import _prefix_offsets
+
+    rnd = random.Random(5)
+    rows = [(f"f{s:03d}", b, rnd.randint(1, 9)) for s in range(60) for b in range(rnd.randint(1, 4))]
+    counts = spark.createDataFrame(rows, "source string, b long, _n long").repartition(7)
+    got = {(r["source"], r["b"]): r["_offset"] for r in _prefix_offsets(counts, ["source", "b"], 6, checkpoint).collect()}
+    total, want = 0, {}
+    for s, b, n in sorted(rows):
+        want[(s, b)] = total
+        total += n
+    assert got == want
