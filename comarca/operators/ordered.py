@@ -10,6 +10,7 @@ boundaries through a per-bucket summary with one row per bucket.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,9 +39,12 @@ def carry_forward(
     at or before them get NULL. Rows sharing an ``order`` value must be
     identical copies for the result to be deterministic.
 
-    Plan: one shuffle of the rows on (by, bucket) for a running ``last``;
-    a partial aggregate gives each bucket's last value, and a small window
-    over those summaries gives each bucket its carry-in.
+    Plan: one shuffle of the rows on (by, bucket) for a running ``last``.
+    Only rows that carry a value feed the per-bucket summary (markers are
+    sparse, so the sort behind the struct ``max`` sees few rows); a
+    distinct list of buckets, a hash aggregate, is unioned in so a bucket
+    without values still gets its carry-in from a small window over the
+    summaries.
     """
     names = list(values)
     marked = _with_bucket(df, order, bucket_rows)
@@ -48,18 +52,33 @@ def carry_forward(
         marked = marked.withColumn(f"_v_{name}", expr)
     keys = [*by, _BUCKET]
 
-    summary = marked.groupBy(*keys).agg(
-        *[
-            F.max(
-                F.when(F.col(f"_v_{n}").isNotNull(), F.struct(F.col(order).alias("o"), F.col(f"_v_{n}").alias("v")))
-            ).alias(f"_last_{n}")
-            for n in names
-        ]
+    carries = reduce(lambda a, b: a | b, [F.col(f"_v_{n}").isNotNull() for n in names])
+    last_values = (
+        marked.filter(carries)
+        .groupBy(*keys)
+        .agg(
+            *[
+                F.max(
+                    F.when(
+                        F.col(f"_v_{n}").isNotNull(),
+                        F.struct(F.col(order).alias("o"), F.col(f"_v_{n}").alias("v")),
+                    )
+                ).alias(f"_last_{n}")
+                for n in names
+            ]
+        )
+        .withColumn("_summary", F.lit(1))
     )
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = marked.select(*keys).distinct().withColumn("_summary", F.lit(0))
+    summary = buckets.unionByName(last_values, allowMissingColumns=True)
+    # A bucket's own row sorts before its summary row, so its carry-in sees
+    # only earlier buckets.
+    before = Window.partitionBy(*by).orderBy(_BUCKET, "_summary").rowsBetween(Window.unboundedPreceding, -1)
     carry_in = summary.select(
-        *keys, *[F.last(F.col(f"_last_{n}.v"), ignorenulls=True).over(before).alias(f"_in_{n}") for n in names]
-    )
+        *keys,
+        "_summary",
+        *[F.last(F.col(f"_last_{n}.v"), ignorenulls=True).over(before).alias(f"_in_{n}") for n in names],
+    ).filter(F.col("_summary") == 0).drop("_summary")
 
     running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = marked.select(

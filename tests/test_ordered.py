@@ -61,6 +61,19 @@ def test_carry_forward_keeps_struct_fields_together(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(0, "1", "one"), (1, "1", "one"), (2, "2", None), (3, "2", None)]
 
 
+def test_carry_forward_crosses_many_buckets_without_values(spark):
+    # One marker, then a long run of unmarked buckets; a second source has
+    # none at all, and a third starts with unmarked rows.
+    rows = [("a", 0, "x")] + [("a", p, None) for p in range(1, 30)]
+    rows += [("b", p, None) for p in range(10)]
+    rows += [("c", p, None) for p in range(7)] + [("c", 7, "y"), ("c", 20, None)]
+    df = spark.createDataFrame(rows, "source string, pos long, mark string").repartition(3)
+    got = carry_forward(df, ["source"], "pos", {"label": F.col("mark")}, 2)
+    assert multiset([tuple(r) for r in got.select("source", "pos", "mark", "label").collect()]) == multiset(
+        _brute_carry(rows)
+    )
+
+
 @pytest.mark.parametrize("bucket_rows", [1, 4, 1000])
 def test_row_id_is_gap_free_in_file_order(spark, bucket_rows):
     rows = list({(r[0], r[1]): r for r in _rows(bucket_rows + 10)}.values())
