@@ -141,6 +141,10 @@ def centre_seats_by_department_job(spark: SparkSession, tables_dir: str) -> Data
     return directory.centre_seats_by_department(_centres(spark, tables_dir))
 
 
+def centre_mail_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.centre_mail_quality(_centres(spark, tables_dir))
+
+
 # Registry -----------------------------------------------------------------
 
 
@@ -255,6 +259,10 @@ def department_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.department_coverage_gaps(_totals(spark, tables_dir))
 
 
+def registry_sector_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.registry_sector_mix(_inputs(spark, tables_dir), registry.sector_counts(_registry(spark, tables_dir)))
+
+
 def orphan_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     centres = _centres(spark, tables_dir)
     dims = reports.department_dim(_wide(spark, tables_dir), directory.province_dim(centres))

@@ -151,3 +151,30 @@ def centre_seats_by_department(centres: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~unknown, F.floor(F.col("capacity")))), F.lit(0)).cast("bigint").alias("seats"),
         F.count(F.when(unknown, F.lit(1))).alias("unknown"),
     )
+
+
+def centre_mail_quality(centres: DataFrame) -> DataFrame:
+    """Per department (0 if unknown): listings, listings with at least one
+    address token, listings whose tokens are all malformed (none holds
+    '@'), listings with no token at all (NULL or blank cell), and address
+    links.
+
+    The token checks are array functions evaluated on each listing, so no
+    token rows are generated; one aggregate with partial aggregation before
+    the shuffle absorbs a hot department.
+    """
+    tokens = white_space_tokens(F.col("mail"))
+    has_token = F.coalesce(F.size(tokens), F.lit(0)) > 0
+    addresses = F.coalesce(F.size(F.filter(tokens, lambda t: t.contains("@"))), F.lit(0))
+    rows = centres.select(
+        F.coalesce(F.col("department_id"), F.lit(0)).cast("bigint").alias("department_id"),
+        has_token.alias("_has_token"),
+        F.greatest(addresses, F.lit(0)).alias("_addresses"),
+    )
+    return rows.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(F.col("_addresses") > 0, F.lit(1))).alias("with_address"),
+        F.count(F.when(F.col("_has_token") & (F.col("_addresses") == 0), F.lit(1))).alias("malformed_only"),
+        F.count(F.when(~F.col("_has_token"), F.lit(1))).alias("no_mail"),
+        F.sum("_addresses").cast("bigint").alias("address_links"),
+    )

@@ -97,3 +97,18 @@ SELECT department_id, count(*) AS listings,
 FROM culture_centres
 GROUP BY department_id
 """
+
+CENTRE_MAIL_QUALITY_SQL = f"""
+SELECT department_id, count(*) AS listings,
+       count(*) FILTER (WHERE addresses > 0) AS with_address,
+       count(*) FILTER (WHERE tokens > 0 AND addresses = 0) AS malformed_only,
+       count(*) FILTER (WHERE tokens = 0) AS no_mail,
+       CAST(sum(addresses) AS BIGINT) AS address_links
+FROM (
+  SELECT CAST(coalesce(department_id, 0) AS BIGINT) AS department_id,
+         coalesce(len(toks), 0) AS tokens,
+         coalesce(len(list_filter(toks, lambda t: contains(t, '@'))), 0) AS addresses
+  FROM (SELECT department_id, regexp_extract_all(mail, '[^{_WS}]+') AS toks FROM culture_centres) c
+) l
+GROUP BY 1
+"""

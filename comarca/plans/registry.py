@@ -6,7 +6,7 @@ the validation and roll-up aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comarca import config as C
@@ -88,3 +88,17 @@ def schools_by_province_level(registry: DataFrame) -> DataFrame:
     return school_levels(registry).groupBy(
         parent_code(F.col("department_id")).alias("province_id"), "level_id"
     ).agg(F.count(F.lit(1)).alias("schools"))
+
+
+def sector_counts(registry: DataFrame) -> DataFrame:
+    """Mainstream listings per department, sector and area type (NULL is its
+    own group), with each group's share of the department's listings.
+
+    The share's window runs over the aggregated rows, a handful per
+    department, so a hot department is never gathered as raw listings.
+    """
+    counts = _mainstream(registry).groupBy(_department_id().alias("department_id"), "sector", "area_type").agg(
+        F.count(F.lit(1)).alias("schools")
+    )
+    per_department = Window.partitionBy("department_id")
+    return counts.withColumn("share", F.col("schools") / F.sum("schools").over(per_department))

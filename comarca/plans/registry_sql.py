@@ -17,6 +17,9 @@ FROM school_registry
 WHERE mainstream = '1'
 """
 
+# Department code of a registry listing, capital districts merged.
+SCHOOL_DEPARTMENT_SQL = _DEPARTMENT
+
 SCHOOL_TABLE_SQL = f"SELECT school_id, {_DEPARTMENT} AS department_id FROM school_registry WHERE mainstream = '1'"
 
 # One row per mainstream listing and level offered, with its department.

@@ -290,3 +290,16 @@ def population_without_province(population: DataFrame, provinces: DataFrame) ->
         "province_id", "department_id", "department", "pop_total"
     )
 
+
+
+def registry_sector_mix(inp: ReportInputs, sectors: DataFrame) -> DataFrame:
+    """Mainstream listings per report department by sector and area type,
+    with their share of the department's listings; the groups of a
+    department add up to its schools in report 3.
+
+    ``sectors`` is already one row per department and group, so the join
+    to the departments never meets raw listings.
+    """
+    return departments(inp).join(sectors, "department_id", "inner").select(
+        "province", "department", "department_id", "sector", "area_type", "schools", "share"
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from comarca.plans.census_sql import POPULATION_WIDE_SQL
 from comarca.plans.directory_sql import ADDRESS_LINKS_SQL, CENTRE_TABLE_SQL, PROVINCE_DIM_SQL
-from comarca.plans.registry_sql import SCHOOL_LEVELS_SQL, SCHOOL_TABLE_SQL
+from comarca.plans.registry_sql import SCHOOL_DEPARTMENT_SQL, SCHOOL_LEVELS_SQL, SCHOOL_TABLE_SQL
 
 _BASE = f"""
 WITH pw AS ({POPULATION_WIDE_SQL}),
@@ -188,3 +188,13 @@ SELECT CAST(row_number() OVER (ORDER BY schools DESC NULLS LAST, centres DESC NU
        province, department, department_id, schools, centres, pop_total
 FROM r3
 """
+
+REGISTRY_SECTOR_MIX_SQL = _BASE + f"""
+, mix AS (
+  SELECT {SCHOOL_DEPARTMENT_SQL} AS department_id, sector, area_type, count(*) AS schools
+  FROM school_registry WHERE mainstream = '1' GROUP BY 1, 2, 3
+)
+SELECT d.province, d.department, d.department_id, m.sector, m.area_type, m.schools,
+       m.schools / sum(m.schools) OVER (PARTITION BY m.department_id) AS share
+FROM deps d JOIN mix m ON m.department_id = d.department_id
+"""

@@ -8,9 +8,10 @@ nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from comarca import jobs
-from comarca.plans import reports
+from comarca.plans import registry, reports
 from comarca.plans.model import report_inputs
 from comarca.sources import tables
 from comarca.plans import census_sql as cs
@@ -52,6 +53,7 @@ CENSUS = {
     "per_capita_rates_all": (jobs.per_capita_rates_all_job, ps.PER_CAPITA_RATES_ALL_SQL),
     "department_coverage_gaps": (jobs.department_coverage_gaps_job, ps.DEPARTMENT_COVERAGE_GAPS_SQL),
     "orphan_listings": (jobs.orphan_listings_job, ps.ORPHAN_LISTINGS_SQL),
+    "registry_sector_mix": (jobs.registry_sector_mix_job, ps.REGISTRY_SECTOR_MIX_SQL),
     "report_csv_export": (jobs.report_csv_export_job, ps.REPORT_CSV_EXPORT_SQL),
 }
 
@@ -69,6 +71,7 @@ WITHOUT_CENSUS_ROWS = {
     "domain_link_counts": (jobs.domain_link_counts_job, ds.DOMAIN_LINK_COUNTS_SQL),
     "centre_repeat_listings": (jobs.centre_repeat_listings_job, ds.CENTRE_REPEAT_LISTINGS_SQL),
     "centre_seats_by_department": (jobs.centre_seats_by_department_job, ds.CENTRE_SEATS_BY_DEPARTMENT_SQL),
+    "centre_mail_quality": (jobs.centre_mail_quality_job, ds.CENTRE_MAIL_QUALITY_SQL),
     "school_table": (jobs.school_table_job, rs.SCHOOL_TABLE_SQL),
     "school_table_flags": (jobs.school_table_flags_job, rs.SCHOOL_TABLE_FLAGS_SQL),
     "school_level_bridge": (jobs.school_level_bridge_job, rs.SCHOOL_LEVEL_BRIDGE_SQL),
@@ -129,3 +132,32 @@ def test_reports_over_odd_listings_match_sql(spark, name):
     cols, want = duckdb_rows(folders, sql)
     assert df.columns == cols
     assert multiset(got) == multiset(want), diff(got, want)
+
+
+def test_sector_mix_over_odd_registry_matches_sql(spark):
+    # NULL sectors and area types, repeated listings and repeated ids in the
+    # registry, over a clean census.
+    folders = {"census_cells": data_dir("sf0.01"), "school_registry": data_dir("odd"), "culture_centres": data_dir("odd")}
+    school_rows = tables.school_registry(spark, folders["school_registry"])
+    inp = report_inputs(
+        tables.census_cells(spark, folders["census_cells"]), school_rows, tables.culture_centres(spark, folders["culture_centres"])
+    )
+    df = reports.registry_sector_mix(inp, registry.sector_counts(school_rows))
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(folders, ps.REGISTRY_SECTOR_MIX_SQL)
+    assert df.columns == cols
+    assert multiset(got) == multiset(want), diff(got, want)
+    assert any(r[3] is None or r[4] is None for r in got)
+
+
+def test_sector_mix_adds_up_to_report_three(spark):
+    folder = data_dir("sf0.01")
+    mix = jobs.registry_sector_mix_job(spark, folder).groupBy("department_id").agg(
+        F.sum("schools").alias("schools"), F.sum("share").alias("share")
+    )
+    totals = {r["department_id"]: r["schools"] for r in jobs.report_department_totals_job(spark, folder).collect()}
+    rows = mix.collect()
+    assert rows
+    for r in rows:
+        assert r["schools"] == totals[r["department_id"]]
+        assert abs(r["share"] - 1.0) < 1e-9
