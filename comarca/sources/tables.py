@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comarca.schemas import RAW_TABLES
 
@@ -11,12 +10,13 @@ from comarca.schemas import RAW_TABLES
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
 
-    Columns are projected and cast to the declared types, so later column
-    pruning and filter pushdown reach the Parquet scan.
+    Giving the schema skips the job that would otherwise read a file footer
+    to infer it. The Parquet reader widens narrower numbers (int to long,
+    float to double); a column stored as another kind fails the read
+    instead of changing the plan. Column pruning and filter pushdown reach
+    the scan as usual.
     """
-    schema = RAW_TABLES[name]
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(RAW_TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def census_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
