@@ -100,31 +100,37 @@ def _recoded(tidy: DataFrame, *keep: str) -> DataFrame:
 
 def band_partials(tidy: DataFrame, *keys: str) -> DataFrame:
     """Per ``keys`` and department: rows and people per band, all-age
-    total, and the smallest trimmed name. One shuffle; partial aggregation
-    absorbs a hot department before the exchange. Every aggregate merges by
+    total, and the smallest trimmed name. Every aggregate merges by
     ``merge_band_partials``, so parts of the census (such as single sheets)
-    can be aggregated apart and combined later."""
-    rec = _recoded(tidy, *keys)
+    can be aggregated apart and combined later.
+
+    The rows are first summed per trimmed name as well: a hash aggregate
+    (text keys are fine there, unlike a text ``min``) whose partial
+    aggregation absorbs a hot department before the exchange. Only its
+    output, a few rows per department, meets the sort-based ``min`` of the
+    name.
+    """
+    rec = _recoded(tidy, *keys).withColumn("department", trim_white_space(F.col("department")))
     aggs = []
     for _, band in C.AGE_BANDS:
         in_band = F.col("band") == band
         aggs.append(F.count(F.when(in_band, F.lit(1))).alias(f"_rows_{band}"))
         aggs.append(F.sum(F.when(in_band, F.col("people"))).alias(f"_people_{band}"))
     aggs.append(F.sum("people").alias("pop_total"))
-    aggs.append(F.min(trim_white_space(F.col("department"))).alias("department"))
-    return rec.groupBy(*keys, "department_id").agg(*aggs)
+    per_name = rec.groupBy(*keys, "department_id", "department").agg(*aggs)
+    return merge_band_partials(per_name, *keys)
 
 
-def merge_band_partials(partials: DataFrame) -> DataFrame:
-    """Combine band partials of the same department: counts and sums add
-    up, the smallest name wins."""
+def merge_band_partials(partials: DataFrame, *keys: str) -> DataFrame:
+    """Combine band partials of the same ``keys`` and department: counts
+    and sums add up, the smallest name wins."""
     aggs = []
     for _, band in C.AGE_BANDS:
         aggs.append(F.sum(f"_rows_{band}").alias(f"_rows_{band}"))
         aggs.append(F.sum(f"_people_{band}").alias(f"_people_{band}"))
     aggs.append(F.sum("pop_total").alias("pop_total"))
     aggs.append(F.min("department").alias("department"))
-    return partials.groupBy("department_id").agg(*aggs)
+    return partials.groupBy(*keys, "department_id").agg(*aggs)
 
 
 def _band_aggregate(tidy: DataFrame) -> DataFrame:

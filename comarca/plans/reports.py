@@ -157,7 +157,10 @@ def report_mail_domain(inp: ReportInputs, pick: str = "max", first_label_rule: b
     rule = mail_domain_first_label if first_label_rule else mail_domain
     labelled = inp.links.select("department_id", rule(F.col("mail")).alias("domain"))
     if pick == "max":
-        chosen = labelled.groupBy("department_id").agg(F.max("domain").alias("domain"))
+        # Distinct (department, label) pairs first, a hash aggregate, so the
+        # sort-based text max sees one row per pair rather than every link.
+        pairs = labelled.distinct()
+        chosen = pairs.groupBy("department_id").agg(F.max("domain").alias("domain"))
     elif pick == "mode":
         chosen = group_mode(labelled, ["department_id"], "domain", "domain")
     else:
