@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.config import ORDER_BUCKET_ROWS
+from comarca.sources.workspace import new_folder
 
 _BUCKET = "_order_bucket"
 
@@ -99,18 +100,23 @@ def _prefix_offsets(counts: DataFrame, keys: Sequence[str], parts: int, checkpoi
     for small files) is never gathered in one task: the summary is range
     partitioned on ``keys``, each range sums its own rows, and the ranges
     are offset by a table with one row per range. Both branches must see the
-    same ranges: the ranged summary is checkpointed when the session has a
-    checkpoint folder (``checkpoint=None`` decides from that), otherwise
-    both read one shared exchange, which needs exchange reuse.
+    same ranges. By default both read one shared exchange (Spark reuses an
+    identical exchange within a plan, and a lost map output is recomputed
+    with the same range bounds), so no extra job runs; with exchange reuse
+    switched off, the ranged summary is checkpointed into the session's
+    checkpoint folder instead (``checkpoint=None`` decides from that).
     """
     spark = counts.sparkSession
+    reuse = spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "true"
     if checkpoint is None:
-        checkpoint = spark.sparkContext.getCheckpointDir() is not None
+        checkpoint = not reuse
     ranged = counts.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
     if checkpoint:
+        if spark.sparkContext.getCheckpointDir() is None:
+            raise RuntimeError("gap-free ids need spark.sql.exchange.reuse or spark.checkpoint.dir")
         ranged = ranged.checkpoint()
-    elif spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        raise RuntimeError("gap-free ids need spark.checkpoint.dir or spark.sql.exchange.reuse")
+    elif not reuse:
+        raise RuntimeError("gap-free ids without a checkpoint need spark.sql.exchange.reuse")
     within = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(*keys, "_part", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_local"))
     # One row per range: small enough for a single ordered pass.
@@ -134,15 +140,20 @@ def row_id(
     Unlike ``monotonically_increasing_id`` the ids have no gaps. Each bucket
     numbers its rows in parallel; its offset is the number of rows in all
     earlier buckets, a distributed prefix sum over one row per bucket.
+    Bucket sizes are read off the numbered rows, whose partitions already
+    hold whole buckets, so the count adds no exchange. The count only needs
+    the key and position columns, so Spark prunes its copy of the input to
+    those; an input whose plan is expensive should be written first (as
+    ``take_prefix`` does).
     Rows sharing a position must be identical copies.
     """
     marked = _with_bucket(df, order, bucket_rows)
     keys = [*by, _BUCKET]
-    counts = marked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    offsets = _prefix_offsets(counts, keys, parts)
     within = Window.partitionBy(*keys).orderBy(order)
     numbered = marked.withColumn("_rank", F.row_number().over(within))
+    counts = numbered.groupBy(*keys).agg(F.max("_rank").alias("_n"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offsets = _prefix_offsets(counts, keys, parts)
     return (
         numbered.join(offsets, keys, "left")
         .withColumn(out, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
@@ -160,6 +171,15 @@ def take_prefix(
     """The first ``n`` rows in the total order (``by``, then ``order``).
 
     Built on ``row_id``, so a large ``n`` never gathers rows in one task the
-    way ``orderBy().limit(n)`` does.
+    way ``orderBy().limit(n)`` does. Counting and numbering both read
+    ``df``; when the session names a shared checkpoint folder, ``df`` is
+    written there once as Parquet and read back, so an expensive input plan
+    (such as the census labelling) runs once, the count reads only the
+    position columns, and a lost executor recovers from the written rows.
     """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        path = new_folder(spark, "prefix-input")
+        df.write.mode("errorifexists").parquet(path)
+        df = spark.read.parquet(path)
     return row_id(df, by, order, "_prefix_id", bucket_rows).filter(F.col("_prefix_id") < n).drop("_prefix_id")
