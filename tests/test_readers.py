@@ -7,6 +7,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from comarca.sources import tables
 from comarca.sources.ingest import read_census_workbooks, read_centres_csv, read_school_workbooks
 from comarca.sources.workbook import read_workbook_grids
 
@@ -104,3 +109,29 @@ def test_centres_csv_keeps_file_positions_and_text(spark, scratch_dir):
     assert b["department_id"] is None and b["name"] == " Centro B " and b["notes"] == 'dos\nlineas, y "comillas"'
     assert c["mail"] == "\t c@z.test " and c["capacity"] == 0.0
     assert got[("dir_2.csv", 0)]["capacity"] == 250.5
+
+
+def test_parquet_tables_widen_narrower_numbers(spark, scratch_dir):
+    # A census table whose positions were stored as 32-bit integers.
+    cells = pa.table(
+        {
+            "source": ["a.xlsx", "a.xlsx"],
+            "pos": pa.array([0, 1], pa.int32()),
+            "c0": pa.array([None, None], pa.string()),
+            "c1": ["AREA # 01", "3"],
+            "c2": ["Villa", "5"],
+            "c3": pa.array([None, None], pa.string()),
+        }
+    )
+    pq.write_table(cells, os.path.join(scratch_dir, "census_cells.parquet"))
+    df = tables.census_cells(spark, scratch_dir)
+    assert dict(df.dtypes)["pos"] == "bigint"
+    assert sorted(r["pos"] for r in df.collect()) == [0, 1]
+
+    # A position stored as text is another kind of column: the read fails.
+    wrong = cells.set_column(1, "pos", pa.array(["0", "1"]))
+    other = os.path.join(scratch_dir, "text_pos")
+    os.makedirs(other)
+    pq.write_table(wrong, os.path.join(other, "census_cells.parquet"))
+    with pytest.raises(Exception):
+        tables.census_cells(spark, other).collect()
