@@ -263,6 +263,10 @@ def registry_sector_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.registry_sector_mix(_inputs(spark, tables_dir), registry.sector_counts(_registry(spark, tables_dir)))
 
 
+def centre_management_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.centre_management_mix(_inputs(spark, tables_dir), directory.management_counts(_centres(spark, tables_dir)))
+
+
 def orphan_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     centres = _centres(spark, tables_dir)
     dims = reports.department_dim(_wide(spark, tables_dir), directory.province_dim(centres))

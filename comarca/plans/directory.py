@@ -7,7 +7,7 @@ Addresses are not cleaned any further, so malformed ones stay visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca import config as C
@@ -178,3 +178,22 @@ def centre_mail_quality(centres: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("_has_token"), F.lit(1))).alias("no_mail"),
         F.sum("_addresses").cast("bigint").alias("address_links"),
     )
+
+
+def management_counts(centres: DataFrame) -> DataFrame:
+    """Listings and seats (unknown capacity as 0) per department (0 if
+    unknown) and management type (NULL is its own group), with each group's
+    share of the department's listings.
+
+    The share's window runs over the aggregated rows, a handful per
+    department, so a hot department is never gathered as raw listings.
+    """
+    facts = centres.select(
+        F.coalesce(F.col("department_id"), F.lit(0)).cast("bigint").alias("department_id"),
+        "management",
+        floor_or_zero(F.col("capacity")).alias("capacity"),
+    )
+    counts = facts.groupBy("department_id", "management").agg(
+        F.count(F.lit(1)).alias("centres"), F.sum("capacity").cast("bigint").alias("seats")
+    )
+    return counts.withColumn("share", F.col("centres") / F.sum("centres").over(Window.partitionBy("department_id")))

@@ -306,3 +306,13 @@ def registry_sector_mix(inp: ReportInputs, sectors: DataFrame) -> DataFrame:
     return departments(inp).join(sectors, "department_id", "inner").select(
         "province", "department", "department_id", "sector", "area_type", "schools", "share"
     )
+
+
+def centre_management_mix(inp: ReportInputs, management: DataFrame) -> DataFrame:
+    """Cultural centres per report department by management type (public,
+    private, community as the directory names them), with seats and their
+    share of the department's listings; the groups of a department add up
+    to its centres in report 3."""
+    return departments(inp).join(management, "department_id", "inner").select(
+        "province", "department", "department_id", "management", "centres", "seats", "share"
+    )

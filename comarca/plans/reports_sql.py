@@ -198,3 +198,14 @@ SELECT d.province, d.department, d.department_id, m.sector, m.area_type, m.schoo
        m.schools / sum(m.schools) OVER (PARTITION BY m.department_id) AS share
 FROM deps d JOIN mix m ON m.department_id = d.department_id
 """
+
+CENTRE_MANAGEMENT_MIX_SQL = _BASE + """
+, mg AS (
+  SELECT CAST(coalesce(department_id, 0) AS BIGINT) AS department_id, management, count(*) AS centres,
+         CAST(sum(CASE WHEN capacity IS NULL OR isnan(capacity) THEN 0 ELSE floor(capacity) END) AS BIGINT) AS seats
+  FROM culture_centres GROUP BY 1, 2
+)
+SELECT d.province, d.department, d.department_id, m.management, m.centres, m.seats,
+       m.centres / sum(m.centres) OVER (PARTITION BY m.department_id) AS share
+FROM deps d JOIN mg m ON m.department_id = d.department_id
+"""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comarca import jobs
-from comarca.plans import registry, reports
+from comarca.plans import directory, registry, reports
 from comarca.plans.model import report_inputs
 from comarca.sources import tables
 from comarca.plans import census_sql as cs
@@ -54,6 +54,7 @@ CENSUS = {
     "department_coverage_gaps": (jobs.department_coverage_gaps_job, ps.DEPARTMENT_COVERAGE_GAPS_SQL),
     "orphan_listings": (jobs.orphan_listings_job, ps.ORPHAN_LISTINGS_SQL),
     "registry_sector_mix": (jobs.registry_sector_mix_job, ps.REGISTRY_SECTOR_MIX_SQL),
+    "centre_management_mix": (jobs.centre_management_mix_job, ps.CENTRE_MANAGEMENT_MIX_SQL),
     "report_csv_export": (jobs.report_csv_export_job, ps.REPORT_CSV_EXPORT_SQL),
 }
 
@@ -161,3 +162,31 @@ def test_sector_mix_adds_up_to_report_three(spark):
     for r in rows:
         assert r["schools"] == totals[r["department_id"]]
         assert abs(r["share"] - 1.0) < 1e-9
+
+
+def test_management_mix_over_odd_directory_matches_sql(spark):
+    # NULL management and capacity, repeated listings and unknown
+    # departments in the directory, over a clean census.
+    folders = {"census_cells": data_dir("sf0.01"), "school_registry": data_dir("odd"), "culture_centres": data_dir("odd")}
+    centre_rows = tables.culture_centres(spark, folders["culture_centres"])
+    inp = report_inputs(
+        tables.census_cells(spark, folders["census_cells"]), tables.school_registry(spark, folders["school_registry"]), centre_rows
+    )
+    df = reports.centre_management_mix(inp, directory.management_counts(centre_rows))
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(folders, ps.CENTRE_MANAGEMENT_MIX_SQL)
+    assert df.columns == cols
+    assert multiset(got) == multiset(want), diff(got, want)
+
+
+def test_management_mix_adds_up_to_report_three(spark):
+    folder = data_dir("sf0.01")
+    mix = jobs.centre_management_mix_job(spark, folder).groupBy("department_id").agg(
+        F.sum("centres").alias("centres"), F.sum("share").alias("share")
+    )
+    totals = {r["department_id"]: r["centres"] for r in jobs.report_department_totals_job(spark, folder).collect()}
+    rows = mix.collect()
+    assert rows
+    for r in rows:
+        assert r["centres"] == totals[r["department_id"]]
+        assert abs(r["share"] - 1.0) < 1e-9
