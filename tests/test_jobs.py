@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -132,3 +133,14 @@ def test_approximate_quartiles_stay_within_rank_bounds(spark):
         assert row["whisker_low"] == min(row["q1"], min(inside))
         assert row["whisker_high"] == max(row["q3"], max(inside))
         assert row["outliers"] == sum(1 for v in values if v < row["whisker_low"] or v > row["whisker_high"])
+
+
+def test_census_bands_are_hash_aggregated_before_the_name_min(spark):
+    # The aggregate over tidy census rows must be a hash aggregate keyed on
+    # department and name; the sort-based text min may only read its output.
+    plan = jobs.population_wide_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    per_name = [i for i, line in enumerate(lines) if re.search(r"HashAggregate\(keys=\[department_id#\d+L, department#\d+\]", line)]
+    by_department = [i for i, line in enumerate(lines) if re.search(r"SortAggregate\(key=\[department_id#\d+L\]", line)]
+    assert per_name and by_department
+    assert max(by_department) < min(per_name)
