@@ -11,7 +11,11 @@ from __future__ import annotations
 # marker opens an area block; heading and total rows are dropped; the summary
 # word opens the national summary, which ends the useful part of a sheet.
 AREA_MARKER = "AREA"
-HEADING_WORDS = ("Edad", "Total")
+# The heading words: the column heading row above the ages and the row
+# carrying a block's printed total.
+HEADING_ROW_WORD = "Edad"
+TOTAL_ROW_WORD = "Total"
+HEADING_WORDS = (HEADING_ROW_WORD, TOTAL_ROW_WORD)
 SUMMARY_WORD = "RESUMEN"
 
 # Age bands, inclusive upper bounds, first match wins: (upper age, band name).

@@ -56,6 +56,10 @@ def census_section_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return census.census_section_labels(_cells(spark, tables_dir))
 
 
+def census_block_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.census_block_totals(_cells(spark, tables_dir))
+
+
 def census_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.census_name_variants(_cells(spark, tables_dir))
 

@@ -194,6 +194,51 @@ def population_wide_from_long(long: DataFrame) -> DataFrame:
     return long.groupBy("department_id").agg(*aggs)
 
 
+def census_block_totals(cells: DataFrame, bucket_rows: int = C.ORDER_BUCKET_ROWS) -> DataFrame:
+    """Per area block (its source and marker position): code and name, the
+    number of age rows, the sum of their head counts, the printed total,
+    the number of total rows and whether the block adds up (exactly one
+    total row, equal to the sum).
+
+    Blocks are told apart by their marker's position, so an area printed
+    twice gives two blocks. Rows are labelled as for ``census_tidy`` (the
+    summary block and rows above the first marker are left out); heading
+    rows are skipped, and head counts must be integer text. One hash
+    aggregate per block follows the labelling.
+    """
+    useful = cells.select("source", "pos", "c1", "c2").filter(F.col("c1").isNotNull() | F.col("c2").isNotNull())
+    marker = F.when(
+        _is_marker("c1"),
+        F.struct(
+            F.col("pos").alias("pos"),
+            strict_long(extract_digits(F.col("c1")), "area code").alias("code"),
+            F.col("c2").alias("name"),
+        ),
+    )
+    summary = F.when(F.col("c1") == C.SUMMARY_WORD, F.lit(True))
+    labelled = carry_forward(useful, ["source"], "pos", {"_block": marker, "_cut": summary}, bucket_rows)
+    rows = labelled.filter(
+        F.col("_block").isNotNull()
+        & F.col("_cut").isNull()
+        & ~F.coalesce(_is_marker("c1") | (F.col("c1") == C.HEADING_ROW_WORD), F.lit(False))
+    )
+    is_total = F.coalesce(F.col("c1") == C.TOTAL_ROW_WORD, F.lit(False))
+    people = strict_long(F.col("c2"), "census head count")
+    blocks = rows.groupBy(
+        "source",
+        F.col("_block.pos").alias("block_pos"),
+        F.col("_block.code").alias("department_id"),
+        F.col("_block.name").alias("department"),
+    ).agg(
+        F.count(F.when(~is_total, F.lit(1))).alias("age_rows"),
+        F.sum(F.when(~is_total, people)).alias("counted"),
+        F.sum(F.when(is_total, people)).alias("printed"),
+        F.count(F.when(is_total, F.lit(1))).alias("total_rows"),
+    )
+    agrees = (F.col("total_rows") == 1) & F.coalesce(F.col("counted") == F.col("printed"), F.lit(False))
+    return blocks.withColumn("adds_up", agrees)
+
+
 def census_name_variants(cells: DataFrame) -> DataFrame:
     """Area codes whose markers disagree on the name or lack one."""
     markers = cells.filter(_is_marker("c1")).select(

@@ -25,6 +25,7 @@ from .conftest import data_dir
 CENSUS = {
     "census_tidy": (jobs.census_tidy_job, cs.CENSUS_TIDY_SQL),
     "census_tidy_limit": (jobs.census_tidy_limit_job, cs.CENSUS_TIDY_LIMIT_SQL),
+    "census_block_totals": (jobs.census_block_totals_job, cs.CENSUS_BLOCK_TOTALS_SQL),
     "population_wide": (jobs.population_wide_job, cs.POPULATION_WIDE_SQL),
     "population_wide_all": (jobs.population_wide_all_job, cs.POPULATION_WIDE_ALL_SQL),
     "population_long": (jobs.population_long_job, cs.POPULATION_LONG_SQL),

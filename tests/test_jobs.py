@@ -11,7 +11,7 @@ import re
 from pyspark.sql import functions as F
 
 from comarca import jobs
-from comarca.plans import model_sql, reports
+from comarca.plans import census, model_sql, reports
 from comarca.sources.snapshots import latest_run, read_snapshot
 
 from .compare import duckdb_rows, multiset
@@ -144,3 +144,38 @@ def test_census_bands_are_hash_aggregated_before_the_name_min(spark):
     by_department = [i for i, line in enumerate(lines) if re.search(r"SortAggregate\(key=\[department_id#\d+L\]", line)]
     assert per_name and by_department
     assert max(by_department) < min(per_name)
+
+
+def test_census_block_totals_on_hand_built_sheets(spark):
+    # Made-up census sheets: a block that adds up, one whose printed total
+    # is off, one without a total, an area printed twice, rows above the
+    # first marker and a summary block that must be left out.
+    rows = [
+        ("a.xlsx", 0, None, "Title", None, None),
+        ("a.xlsx", 1, None, "7", "9", None),
+        ("a.xlsx", 2, None, "AREA # 06001", "Uno", None),
+        ("a.xlsx", 3, None, "Edad", "Casos", "%"),
+        ("a.xlsx", 4, None, "0", "5", None),
+        ("a.xlsx", 5, None, "1", "6", None),
+        ("a.xlsx", 6, None, "Total", "11", "100,00"),
+        ("a.xlsx", 7, None, None, None, None),
+        ("a.xlsx", 8, None, "AREA # 06002", "Dos", None),
+        ("a.xlsx", 9, None, "0", "3", None),
+        ("a.xlsx", 10, None, "Total", "4", None),
+        ("a.xlsx", 11, None, "RESUMEN", None, None),
+        ("a.xlsx", 12, None, "0", "100", None),
+        ("a.xlsx", 13, None, "Total", "100", None),
+        ("b.xlsx", 0, None, "AREA # 06001", None, None),
+        ("b.xlsx", 1, None, "0", "2", None),
+        ("b.xlsx", 2, None, "1", "2", None),
+    ]
+    cells = spark.createDataFrame(rows, "source string, pos long, c0 string, c1 string, c2 string, c3 string")
+    got = {
+        (r["source"], r["block_pos"]): tuple(r)[2:]
+        for r in census.census_block_totals(cells, bucket_rows=3).collect()
+    }
+    assert got == {
+        ("a.xlsx", 2): (6001, "Uno", 2, 11, 11, 1, True),
+        ("a.xlsx", 8): (6002, "Dos", 1, 3, 4, 1, False),
+        ("b.xlsx", 0): (6001, None, 2, 4, None, 0, False),
+    }
