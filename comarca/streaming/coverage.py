@@ -28,7 +28,7 @@ from comarca import config as C
 from comarca.plans import census, directory, registry
 from comarca.schemas import CULTURE_CENTRES, without
 from comarca.sources.ingest import CSV_OPTIONS, read_census_workbooks, read_school_workbooks
-from comarca.streaming.sink import committed_rows, latest_rows, write_batch
+from comarca.streaming.sink import committed_rows, compact, latest_rows, write_batch
 
 PARTIALS = "band_partials"
 CURRENT = "counts"
@@ -64,6 +64,13 @@ def population_wide_current(spark: SparkSession, state_dir: str) -> DataFrame:
     return census.population_wide_from_bands(census.merge_band_partials(partials))
 
 
+def compact_population_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Merge the band partials of every processed batch into one table, so
+    reading the current populations opens one folder plus the batches after
+    it; returns the newest batch covered. Safe while the stream runs."""
+    return compact(spark, f"{state_dir.rstrip('/')}/{PARTIALS}", census.merge_band_partials)
+
+
 # Centre and school counts ----------------------------------------------------
 
 

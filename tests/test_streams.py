@@ -12,6 +12,7 @@ from comarca.plans import census, directory
 from comarca.schemas import CULTURE_CENTRES, without
 from comarca.sources import tables
 from comarca.streaming.coverage import (
+    compact_population_state,
     current_counts,
     population_wide_current,
     start_centre_counts_stream,
@@ -54,6 +55,40 @@ def test_population_stream_resumes_without_counting_twice(spark, scratch_dir):
     assert multiset([tuple(r) for r in got.collect()]) == multiset([tuple(r) for r in want.collect()])
 
 
+def test_population_state_compaction_keeps_the_result(spark, scratch_dir):
+    cells = tables.census_cells(spark, data_dir("sf0.001"))
+    by_source: dict[str, dict[int, list]] = {}
+    for r in cells.collect():
+        by_source.setdefault(r["source"], {})[r["pos"]] = [_as_number(r[c]) for c in ("c0", "c1", "c2", "c3")]
+    sources = sorted(by_source)
+    landing, state, ck = (os.path.join(scratch_dir, n) for n in ("landing", "state", "ck"))
+    os.makedirs(landing)
+    want = census.population_wide(census.census_tidy(cells))
+
+    def current():
+        return multiset([tuple(r) for r in population_wide_current(spark, state).collect()])
+
+    half = len(sources) // 2
+    for s in sources[:half]:
+        write(os.path.join(landing, s), by_source[s])
+    start_population_stream(spark, landing, state, ck, files_per_trigger=1).awaitTermination()
+    before = current()
+    first = compact_population_state(spark, state)
+    assert first is not None
+    assert current() == before
+
+    for s in sources[half:]:
+        write(os.path.join(landing, s), by_source[s])
+    start_population_stream(spark, landing, state, ck, files_per_trigger=1).awaitTermination()
+    assert current() == multiset([tuple(r) for r in want.collect()])
+    second = compact_population_state(spark, state)
+    assert second > first
+    # A compaction with nothing new, then a restart with nothing new.
+    assert compact_population_state(spark, state) == second
+    start_population_stream(spark, landing, state, ck).awaitTermination()
+    assert current() == multiset([tuple(r) for r in want.collect()])
+
+
 def test_centre_counts_stream_counts_every_row_once(spark, scratch_dir):
     centres = tables.culture_centres(spark, data_dir("sf0.001"))
     names = [f.name for f in without(CULTURE_CENTRES, "source", "pos").fields]
