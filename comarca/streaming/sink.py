@@ -94,7 +94,8 @@ def compact(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFra
     ``merge`` must combine rows of the batch schema into rows of the same
     schema and be associative, so a compaction can itself be merged later.
     The covered batch id is fixed before the merge is written, so batches
-    committed meanwhile are left to the next reader or compaction.
+    committed meanwhile are left to the next reader or compaction. The
+    table must have received at least one batch.
     """
     rows = committed_rows(spark, root)
     through = rows.agg(F.max("batch_id")).first()[0]

@@ -134,3 +134,25 @@ def test_sink_counts_a_replayed_batch_once_and_skips_uncommitted_attempts(spark,
         (0, 1, 10), (0, 2, 20), (1, 1, 11), (1, 2, 21),
     ]
     assert sorted(tuple(r) for r in latest_rows(spark, root).collect()) == [(1, 11), (2, 21)]
+
+
+def test_sink_compaction_counts_each_batch_once(spark, scratch_dir):
+    from comarca.streaming.sink import COMPACTED, committed_rows, compact, write_batch
+
+    def merge(df):
+        return df.groupBy("department_id").agg(F.sum("n").alias("n"))
+
+    root = os.path.join(scratch_dir, "sink")
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "department_id long, n long")
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)  # the same batch replayed after a failure
+    write_batch(rows.withColumn("n", F.col("n") + 1), root, 1)
+    assert compact(spark, root, merge) == 1
+    # A compaction that stopped before its commit row.
+    rows.write.parquet(os.path.join(root, COMPACTED, "through=5", "attempt=astopped"))
+    write_batch(rows.withColumn("n", F.lit(100)), root, 2)
+    got = sorted((r["batch_id"], r["department_id"], r["n"]) for r in committed_rows(spark, root).collect())
+    assert got == [(1, 1, 21), (1, 2, 41), (2, 1, 100), (2, 2, 100)]
+    assert compact(spark, root, merge) == 2
+    got = sorted((r["batch_id"], r["department_id"], r["n"]) for r in committed_rows(spark, root).collect())
+    assert got == [(2, 1, 121), (2, 2, 141)]
