@@ -127,7 +127,10 @@ def centre_repeat_listings(centres: DataFrame) -> DataFrame:
     equal to NULL), with their earliest position and number of copies.
 
     One aggregate over all content columns; partial aggregation collapses a
-    heavily repeated listing before the shuffle.
+    heavily repeated listing before the shuffle. The earliest position is a
+    text-keyed ``min``, so Spark runs this as a sort-based aggregate; with
+    nearly every listing its own group, a hash aggregate would spill to the
+    same sort, so nothing is lost.
     """
     content = [c for c in centres.columns if c not in ("source", "pos")]
     grouped = centres.groupBy(*content).agg(
