@@ -11,7 +11,7 @@ import re
 from pyspark.sql import functions as F
 
 from comarca import jobs
-from comarca.plans import census, model_sql, reports
+from comarca.plans import census, directory, model_sql, reports
 from comarca.sources.snapshots import latest_run, read_snapshot
 
 from .compare import duckdb_rows, multiset
@@ -179,3 +179,20 @@ def test_census_block_totals_on_hand_built_sheets(spark):
         ("a.xlsx", 8): (6002, "Dos", 1, 3, 4, 1, False),
         ("b.xlsx", 0): (6001, None, 2, 4, None, 0, False),
     }
+
+
+def test_centre_mail_quality_on_hand_built_cells(spark):
+    # Made-up mail cells: a usable address, two addresses split by a
+    # no-break space, only malformed tokens, a blank cell, NULL, and an
+    # unknown department.
+    rows = [
+        (1, "info@villa.gob"),
+        (1, "a@uno.org b@dos.org"),
+        (1, "sin-correo www.villa.gob"),
+        (1, "   "),
+        (1, None),
+        (None, "x@y.com otro"),
+    ]
+    centres = spark.createDataFrame(rows, "department_id long, mail string")
+    got = {r["department_id"]: tuple(r)[1:] for r in directory.centre_mail_quality(centres).collect()}
+    assert got == {1: (5, 2, 1, 2, 3), 0: (1, 1, 0, 0, 1)}
