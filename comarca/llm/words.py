@@ -163,6 +163,11 @@ def run_sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return sums[at[1:]] - sums[at[:-1]]
 
 
+def set_keys(values: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Two longs that name each set, whatever the order of its values."""
+    return [pa.array(run_sums(mix(values + U(k)), at).view(np.int64)) for k in (1, 2)]
+
+
 def list_column(values: np.ndarray, at: np.ndarray) -> pa.Array:
     """An Arrow column of arrays of longs from joined runs."""
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64)))
