@@ -101,6 +101,28 @@ def _search(sent) -> Callable:
     return search
 
 
+def _clean(sent, text_col: str) -> Callable:
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tests, _ = sent.value
+        for batch in slices(batches, text_col):
+            _, texts, _ = find_items(words_of(batch.column(text_col), NON_ALNUM), tests)
+            keep = np.ones(len(batch), bool)
+            keep[texts] = False
+            yield batch.filter(pa.array(keep))
+
+    return clean
+
+
+def _test_blocks(benchmark: DataFrame, window: int, item_col: str, text_col: str, block_bytes: int) -> Iterator:
+    """The benchmark's windows and item ids, broadcast in blocks."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text"))
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    for k in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow()
+        tests = test_suffixes(block.column("text").combine_chunks(), window)
+        yield benchmark.sparkSession.sparkContext.broadcast((tests, block.column("item").to_pylist()))
+
+
 def _merge(table: pa.Table) -> pa.Table:
     """Join what the blocks of a large benchmark found in one text."""
     rows = table.to_pylist()
@@ -134,19 +156,12 @@ def find_benchmark(
     without words match nothing. An item with a null id is found but not listed;
     items that share an id are listed once. Repeated rows each get a row.
     """
-    spark = docs.sparkSession
     text = F.col(text_col).cast("string")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    parts = []
-    for k in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow()
-        tests = test_suffixes(block.column("text").combine_chunks(), window)
-        sent = spark.sparkContext.broadcast((tests, block.column("item").to_pylist()))
-        parts.append(docs.mapInArrow(_search(sent), FOUND).withColumn("block", F.lit(k)))
+    blocks = _test_blocks(benchmark, window, item_col, item_text_col, block_bytes)
+    parts = [docs.mapInArrow(_search(sent), FOUND).withColumn("block", F.lit(k)) for k, sent in enumerate(blocks)]
     found = parts[0]
-    if blocks > 1:
+    if len(parts) > 1:
         found = reduce(DataFrame.union, parts).groupBy("id", "mark").applyInArrow(_merge, f"{FOUND}, block int")
     lengths = F.expr("transform(sequence(1, size(spans) div 2), i -> spans[2 * i - 1] - spans[2 * i - 2])")
     lengths = F.when(F.size("spans") > 0, lengths).otherwise(F.array().cast("array<long>"))
@@ -158,3 +173,19 @@ def find_benchmark(
         F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"),
         "spans",
     )
+
+
+def without_benchmark(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``docs`` less the rows in which ``find_benchmark`` finds an item; all
+    columns stay."""
+    for sent in _test_blocks(benchmark, window, item_col, item_text_col, block_bytes):
+        docs = docs.mapInArrow(_clean(sent, text_col), docs.schema)
+    return docs

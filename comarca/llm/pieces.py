@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from comarca.llm.words import list_column, ragged, slices, text_bytes
 
@@ -192,7 +193,8 @@ def _decode(sent) -> Callable:
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the text that the pieces spell; null and
+    """``encoded`` with a last column ``text`` that its ``ids`` spell; null and
     empty lists spell an empty text."""
-    sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    return encoded.select("doc_id", "ids").mapInArrow(_decode(sent), "doc_id long, ids array<long>, text string")
+    encoded = encoded.drop("text")
+    schema = StructType([*encoded.schema, StructField("text", StringType())])
+    return encoded.mapInArrow(_decode(encoded.sparkSession.sparkContext.broadcast(vocabulary)), schema)

@@ -50,12 +50,13 @@ def _paragraphs(least: int, size: int) -> Callable:
                 bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least_hash + U(k // ROWS))
             columns = [
                 batch.column("id").take(pa.array(text[long])),
+                batch.column("mark").take(pa.array(text[long])),
                 pa.array(line[long]),
                 pa.array(n[long]),
                 *set_keys(values, ends),
                 list_column(bands.reshape(-1), np.arange(len(bands) + 1) * BANDS),
             ]
-            yield pa.record_batch(columns, ["id", "line", "n_words", "k1", "k2", "bands"])
+            yield pa.record_batch(columns, ["id", "mark", "line", "n_words", "k1", "k2", "bands"])
 
     return paragraphs
 
@@ -99,16 +100,17 @@ def _verify(size: int, percent: int) -> Callable:
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, percent: int = 75, size: int = 5
 ) -> DataFrame:
-    """(doc_id, line, n_words, first_doc_id, first_line, removed): a row for each
+    """(doc_id, line, n_words, first_doc_id, first_line, removed, mark): a row for each
     paragraph of ``least_words`` or more words that stands in several places.
 
     Lines count from 0. The first place, by document and line, is kept and
     ``removed`` is true for all others, also within one document. Null, empty
     and unique texts give no rows. Rows with a null id are ignored; rows that
-    repeat an id and a text are one document. Other columns are ignored.
+    repeat an id and a text are one document, and ``mark``, a hash of the text,
+    tells different texts of one id apart. Other columns are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    schema = "id long, line long, n_words long, k1 long, k2 long, bands array<long>"
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).cast("string").alias("text")).where("id is not null")
+    schema = "id long, mark long, line long, n_words long, k1 long, k2 long, bands array<long>"
     found = docs.mapInArrow(_paragraphs(least_words, size), schema)
     found = stored(found.withColumn("pid", F.monotonically_increasing_id()), "paragraphs")
     keys = ["k1", "k2"]
@@ -120,30 +122,35 @@ def repeated_passages(
     pairs = stored(bands.join(centres, "band").where("pid != centre").select("centre", "pid").distinct(), "paragraph-pairs")
 
     roles = pairs.union(pairs.select("centre", F.col("centre").alias("pid")).distinct())
-    wanted = found.join(roles.select("pid").distinct(), "pid").groupBy("id").agg(F.collect_list(F.struct("pid", "line")).alias("wanted"))
-    lines = docs.where("text is not null").join(wanted, "id").select("wanted", "text").mapInArrow(_cut_lines, "pid long, text string")
+    wanted = found.join(roles.select("pid").distinct(), "pid").groupBy("id", "mark").agg(F.collect_list(F.struct("pid", "line")).alias("wanted"))
+    lines = docs.where("text is not null").join(wanted, ["id", "mark"]).select("wanted", "text").mapInArrow(_cut_lines, "pid long, text string")
     packets = F.pmod(F.xxhash64("centre"), F.lit(1 + pairs.count() // _PACKET))
     links = roles.join(lines, "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(size, percent), "a long, b long")
 
     parts = connected_components(links).withColumnRenamed("id", "pid")
     classes = classes.join(parts, "pid", "left").select(*keys, F.coalesce("component", "pid").alias("passage"))
-    placed = stored(found.select("id", "line", "n_words", *keys).distinct().join(classes, keys).drop(*keys), "passages")
-    first = placed.groupBy("passage").agg(F.min(F.struct("id", "line")).alias("first"), F.count("id").alias("places")).where("places > 1")
+    placed = stored(found.select("id", "mark", "line", "n_words", *keys).distinct().join(classes, keys).drop(*keys), "passages")
+    first = placed.groupBy("passage").agg(F.min(F.struct("id", "line", "mark")).alias("first"), F.count("id").alias("places")).where("places > 1")
     return placed.join(first, "passage").select(
         F.col("id").alias("doc_id"),
         "line",
         "n_words",
         F.col("first.id").alias("first_doc_id"),
         F.col("first.line").alias("first_line"),
-        (F.struct("id", "line") != F.col("first")).alias("removed"),
+        (F.struct("id", "line", "mark") != F.col("first")).alias("removed"),
+        "mark",
     )
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the removed lines of ``passages`` cut out of their texts;
-    all rows and columns stay."""
-    gone = passages.where("removed").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.col("line").cast("int")).alias("_gone"))
-    joined = docs.join(gone, docs[id_col] == gone["_id"], "left")
+    """``docs`` with the removed lines of ``passages`` cut out of their texts.
+
+    Rows of which nothing is left go; all other rows and all columns stay.
+    """
+    gone = passages.where("removed").groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+    gone = gone.agg(F.collect_set(F.col("line").cast("int")).alias("_gone"))
+    joined = docs.join(gone, (docs[id_col] == gone["_id"]) & (F.xxhash64(docs[text_col]) == gone["_mark"]), "left")
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    left = joined.withColumn(text_col, text).where(F.col("_gone").isNull() | F.regexp_like(text_col, F.lit(r"\S")))
+    return left.select(*docs.columns)
