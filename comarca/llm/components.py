@@ -21,7 +21,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
     edges = stored(edges, "links")
-    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -31,10 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         small = small.select("a", "m").union(small.select("b", "m")).where("a > m")
         edges = stored(small.distinct().toDF("a", "b"), "links")
-        now = edges.agg(F.count("a"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
+        once = edges.agg(F.count("a") == F.count_distinct("a")).first()[0]
+        if once and edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", F.col("b").alias("component")).distinct()
     )
