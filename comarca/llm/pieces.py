@@ -32,10 +32,9 @@ REMEMBERED = 300_000
 
 
 class Vocabulary(NamedTuple):
-    pieces: dict[bytes, tuple[int, float]]  # spaces as themselves
+    pieces: dict[bytes, tuple[int, float] | None]  # spaces as themselves; None where pieces only begin
     single: list[int]  # the piece of each byte
     texts: list[bytes]  # what each piece stands for
-    longest: int
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
@@ -61,27 +60,30 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
         else:
             texts.append(name.replace("▁", " ").encode())
             pieces[texts[-1]] = (i, -math.log(2 - score) - 2 if ranked else score)
-    inner = [p for p in pieces if b" " in p.lstrip(b" ")]
-    for p in inner:  # would run over the words that texts are cut into
-        del pieces[p]
-    return Vocabulary(pieces, single, texts, max(map(len, pieces)))
+    # others would run over the words that texts are cut into
+    pieces = {p: piece for p, piece in pieces.items() if b" " not in p.lstrip(b" ")}
+    begins = {p[:i]: None for p in pieces for i in range(1, len(p))}
+    return Vocabulary(begins | pieces, single, texts)
 
 
 def segment(word: bytes, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[int]]]:
     """The ``n`` best (score, pieces) of a word, best first."""
-    known, longest, size = vocabulary.pieces, vocabulary.longest, len(word)
+    known, size = vocabulary.pieces, len(word)
     whole = known.get(word)
     if whole and n == 1:
         return [(whole[1], [whole[0]])]
     best, into = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
     for i in range(size):
         base = best[i]
-        for j in range(i + 1, min(size, i + longest) + 1):
-            piece = known.get(word[i:j])
+        for j in range(i + 1, size + 1):
+            piece = known.get(word[i:j], False)
             if piece:
                 into[j].append((i, *piece))
-                best[j] = max(best[j], base + piece[1])
-        if word[i : i + 1] not in known:
+                if base + piece[1] > best[j]:
+                    best[j] = base + piece[1]
+            elif piece is False:
+                break
+        if not known.get(word[i : i + 1]):
             into[i + 1].append((i, vocabulary.single[word[i]], BYTE_SCORE))
             best[i + 1] = max(best[i + 1], base + BYTE_SCORE)
     out, heap, turn = [], [(-best[size], 0, size, 0.0, None)], 0
@@ -125,7 +127,7 @@ def _encode(sent, n: int) -> Callable:
             begins[at[:-1][np.diff(at) > 0]] = True
             begins = np.flatnonzero(begins)
             raw, words = data.tobytes(), []
-            for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(raw)], strict=True):
+            for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(raw)][: len(begins)], strict=True):
                 word = raw[a:b]
                 k = number.get(word)
                 if k is None:
