@@ -19,7 +19,7 @@ def _char_class(chars: str) -> str:
 WHITE_SPACE_CLASS = _char_class(WHITE_SPACE)
 TOKEN_PATTERN = f"[^{WHITE_SPACE_CLASS}]+"
 _EDGE_SPACE_PATTERN = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def extract_digits(c: Column) -> Column:

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comarca import config as C
 from comarca.plans import census, directory, registry, reports
 from comarca.plans.sql import run_statements
 from comarca.plans.model import build_model, report_inputs, report_inputs_from_model
@@ -48,8 +49,8 @@ def census_tidy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.census_tidy(_cells(spark, tables_dir))
 
 
-def census_tidy_limit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return census.census_tidy_limit(_cells(spark, tables_dir))
+def census_tidy_limit_job(spark: SparkSession, tables_dir: str, n: int = C.CENSUS_ROW_CUT) -> DataFrame:
+    return census.census_tidy_limit(_cells(spark, tables_dir), n)
 
 
 def census_section_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +180,10 @@ def report_schools_by_level_job(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.report_schools_by_level(_inputs(spark, tables_dir))
 
 
-def report_large_centres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_large_centres(_inputs(spark, tables_dir))
+def report_large_centres_job(
+    spark: SparkSession, tables_dir: str, threshold: int = C.LARGE_CENTRE_SEATS
+) -> DataFrame:
+    return reports.report_large_centres(_inputs(spark, tables_dir), threshold)
 
 
 def report_department_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

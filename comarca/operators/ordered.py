@@ -140,10 +140,9 @@ def row_id(
     Unlike ``monotonically_increasing_id`` the ids have no gaps. Each bucket
     numbers its rows in parallel; its offset is the number of rows in all
     earlier buckets, a distributed prefix sum over one row per bucket.
-    Bucket sizes are read off the numbered rows, whose partitions already
-    hold whole buckets, so the count adds no exchange. The count only needs
-    the key and position columns, so Spark prunes its copy of the input to
-    those; an input whose plan is expensive should be written first (as
+    Bucket sizes are counted apart: partial counts shuffle about one row for
+    each bucket and task. The count only needs the key and position columns,
+    so Spark prunes its copy of the input to those; an input whose plan is expensive should be written first (as
     ``take_prefix`` does).
     Rows sharing a position must be identical copies.
     """
@@ -151,7 +150,7 @@ def row_id(
     keys = [*by, _BUCKET]
     within = Window.partitionBy(*keys).orderBy(order)
     numbered = marked.withColumn("_rank", F.row_number().over(within))
-    counts = numbered.groupBy(*keys).agg(F.max("_rank").alias("_n"))
+    counts = marked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offsets = _prefix_offsets(counts, keys, parts)
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comarca import config as C
 from comarca.functions.codes import bucketize, parent_code, remap_values
-from comarca.functions.text import extract_digits, strict_long, trim_white_space
+from comarca.functions.text import extract_digits, is_integer_text, strict_long, trim_white_space
 from comarca.operators.ordered import carry_forward, take_prefix
 
 
@@ -46,7 +46,7 @@ def census_tidy_positions(cells: DataFrame, bucket_rows: int = C.ORDER_BUCKET_RO
     useful = cells.select("source", "pos", "c1", "c2").filter(F.col("c1").isNotNull() | F.col("c2").isNotNull())
     marker = F.when(
         _is_marker("c1"),
-        F.struct(strict_long(extract_digits(F.col("c1")), "area code").alias("code"), F.col("c2").alias("name")),
+        F.struct(extract_digits(F.col("c1")).alias("code"), F.col("c2").alias("name")),
     )
     summary = F.when(F.col("c1") == C.SUMMARY_WORD, F.lit(True))
     labelled = carry_forward(useful, ["source"], "pos", {"_area": marker, "_cut": summary}, bucket_rows)
@@ -55,13 +55,16 @@ def census_tidy_positions(cells: DataFrame, bucket_rows: int = C.ORDER_BUCKET_RO
         & F.col("_cut").isNull()
         & ~F.coalesce(F.col("c1").isin(*C.HEADING_WORDS) | _is_marker("c1"), F.lit(False))
     )
+    # A filter is kept by plans that read no head count, so they fail as well.
+    people = strict_long(F.col("c2"), "census head count")
+    kept = kept.filter(people.isNotNull() | F.col("c2").isNull())
     return kept.select(
         "source",
         "pos",
-        F.col("_area.code").alias("department_id"),
+        strict_long(F.col("_area.code"), "area code").alias("department_id"),
         F.col("_area.name").alias("department"),
         strict_long(F.col("c1"), "census age").alias("age"),
-        strict_long(F.col("c2"), "census head count").alias("people"),
+        people.alias("people"),
     )
 
 
@@ -94,7 +97,7 @@ def _recoded(tidy: DataFrame, *keep: str) -> DataFrame:
         F.when(capital, F.lit(C.CAPITAL_DEPARTMENT_NAME)).otherwise(F.col("department")).alias("department"),
         "age",
         "people",
-        bucketize(F.col("age"), C.AGE_BANDS).alias("band"),
+        F.when(F.col("age") >= 0, bucketize(F.col("age"), C.AGE_BANDS)).alias("band"),
     )
 
 
@@ -203,15 +206,15 @@ def census_block_totals(cells: DataFrame, bucket_rows: int = C.ORDER_BUCKET_ROWS
     Blocks are told apart by their marker's position, so an area printed
     twice gives two blocks. Rows are labelled as for ``census_tidy`` (the
     summary block and rows above the first marker are left out); heading
-    rows are skipped, and head counts must be integer text. One hash
-    aggregate per block follows the labelling.
+    rows are skipped, and cells that are no integer text are counted as
+    unreadable. One hash aggregate per block follows the labelling.
     """
     useful = cells.select("source", "pos", "c1", "c2").filter(F.col("c1").isNotNull() | F.col("c2").isNotNull())
     marker = F.when(
         _is_marker("c1"),
         F.struct(
             F.col("pos").alias("pos"),
-            strict_long(extract_digits(F.col("c1")), "area code").alias("code"),
+            extract_digits(F.col("c1")).alias("code"),
             F.col("c2").alias("name"),
         ),
     )
@@ -223,19 +226,20 @@ def census_block_totals(cells: DataFrame, bucket_rows: int = C.ORDER_BUCKET_ROWS
         & ~F.coalesce(_is_marker("c1") | (F.col("c1") == C.HEADING_ROW_WORD), F.lit(False))
     )
     is_total = F.coalesce(F.col("c1") == C.TOTAL_ROW_WORD, F.lit(False))
-    people = strict_long(F.col("c2"), "census head count")
+    people = F.when(is_integer_text(F.col("c2")), F.col("c2").cast("bigint"))
     blocks = rows.groupBy(
         "source",
         F.col("_block.pos").alias("block_pos"),
-        F.col("_block.code").alias("department_id"),
+        strict_long(F.col("_block.code"), "area code").alias("department_id"),
         F.col("_block.name").alias("department"),
     ).agg(
         F.count(F.when(~is_total, F.lit(1))).alias("age_rows"),
         F.sum(F.when(~is_total, people)).alias("counted"),
         F.sum(F.when(is_total, people)).alias("printed"),
         F.count(F.when(is_total, F.lit(1))).alias("total_rows"),
+        F.count(F.when(F.col("c2").isNotNull() & people.isNull(), F.lit(1))).alias("unreadable"),
     )
-    agrees = (F.col("total_rows") == 1) & F.coalesce(F.col("counted") == F.col("printed"), F.lit(False))
+    agrees = (F.col("total_rows") == 1) & (F.col("unreadable") == 0) & F.coalesce(F.col("counted") == F.col("printed"), F.lit(False))
     return blocks.withColumn("adds_up", agrees)
 
 

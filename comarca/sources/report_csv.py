@@ -44,7 +44,7 @@ def write_report_csv(report: DataFrame, path: str, order: Sequence[Column]) -> N
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported report back: index, then the report's columns with
-    their declared types, in index order."""
+    their declared types, in index order. Names may hold line breaks."""
     full = StructType([StructField(INDEX, LongType(), True), *schema.fields])
     opts = {k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}
-    return spark.read.options(**opts).schema(full).csv(path).orderBy(INDEX)
+    return spark.read.options(**opts, multiLine="true").schema(full).csv(path).orderBy(INDEX)

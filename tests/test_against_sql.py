@@ -102,7 +102,7 @@ def test_matches_sql_on_odd_tables(spark, name):
     _check(spark, data_dir("odd"), job, sql)
 
 
-@pytest.mark.parametrize("name", ["census_tidy", "population_wide", "report_department_totals"])
+@pytest.mark.parametrize("name", ["census_tidy", "population_wide", "department_dim", "report_large_centres", "report_department_totals"])
 def test_census_text_in_data_rows_fails_the_job(spark, name):
     # The odd tables hold census data rows whose count cell is heading text.
     job, _ = CENSUS[name]
