@@ -5,9 +5,10 @@ into bands; paragraphs that share a band are compared by their exact Jaccard
 similarity, and components of the links say which are one passage. With 20 bands
 of 4 hashes, a pair at a similarity of 0.75 shares a band in 99.95 of 100 cases.
 
-Equal paragraphs are one class, and a band's paragraphs are compared with one of
-them, a different one in each band, so a passage that very many texts hold costs a
-row for each and never a row for each pair.
+Equal paragraphs are one class, so a passage that very many texts hold costs a row
+for each. All classes of a band are compared with each other, in blocks of bounded
+size of which every two meet in one place, and bands with the same classes are
+compared once. Only links that join what all links would are returned.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 
 from comarca.llm.components import connected_components
 from comarca.llm.tables import stored
-from comarca.llm.words import SPACE, U, find_words, list_column, mix, set_keys, shingle_sets, slices, text_bytes, words_of
+from comarca.llm.words import SPACE, U, find_words, list_column, mix, ragged, set_keys, shingle_sets, slices, text_bytes, words_of
 
 BANDS, ROWS = 20, 4
 #: Words that a paragraph must have; shorter ones are headings, greetings and the like.
 LEAST_WORDS = 20
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=U)) | U(1)
-_PACKET = 4096
+#: Paragraphs in a block, of which two meet in one place, and in a task's group.
+BLOCK, _PACKET = 2048, 4096
 
 
 def _paragraphs(least: int, size: int) -> Callable:
@@ -78,25 +80,64 @@ def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(pids, pa.int64()), pa.array(texts, pa.string())], ["pid", "text"])
 
 
+def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with those that it is the first to reach, so that the links
+    join all sets that any links join. Every set reached is compared with all
+    that are not."""
+    sizes = np.array([len(s) for s in sets])
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    left, held = np.ones(len(sets), bool), len(sets)
+    for start in range(len(sets)):
+        queue = [start] if left[start] else []
+        left[start] = False
+        while queue:
+            q = queue.pop()
+            low, high = np.searchsorted(tokens, sets[q], "left"), np.searchsorted(tokens, sets[q], "right")
+            both = np.bincount(owner[ragged(low, high - low)], minlength=len(sets))
+            near = np.flatnonzero(left & (100 * both >= percent * (sizes[q] + sizes - both)))
+            if len(near):
+                yield q, near
+                left[near] = False
+                queue += near.tolist()
+            count = np.count_nonzero(left)
+            if not count:
+                return
+            if 2 * count < held:  # look no longer at sets that are reached
+                tokens, owner, held = tokens[left[owner]], owner[left[owner]], count
+
+
 def _verify(size: int, percent: int) -> Callable:
-    """Links between each centre and the paragraphs that share a band with it."""
+    """Links between the paragraphs that meet in one place."""
 
     def links(table: pa.Table) -> pa.Table:
-        centre, pid = table.column("centre").to_numpy(), table.column("pid").to_numpy()
+        pid, place = table.column("pid").to_numpy(), table.column("place").to_numpy()
         values, at = shingle_sets(words_of(table.column("text"), SPACE), size)
-        sets = [values[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-        own = {c: i for i, (c, p) in enumerate(zip(centre.tolist(), pid.tolist(), strict=True)) if c == p}
-        linked = np.zeros(len(pid), bool)
-        for i, c in enumerate(centre.tolist()):
-            if pid[i] != c and c in own:
-                a, b = sets[i], sets[own[c]]
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked[i] = 100 * both >= percent * (len(a) + len(b) - both)
-        return pa.table({"a": pid[linked], "b": centre[linked]})
+        order = np.argsort(place, kind="stable")
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
+            for q, near in spanning_links([values[at[i] : at[i + 1]] for i in rows], percent):
+                a.append(np.full(len(near), pid[rows[q]]))
+                b.append(pid[rows[near]])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return links
 
 
+def _meetings(bands: DataFrame, block: int) -> DataFrame:
+    """(place, pid): where the paragraphs of each band meet. A band of more than
+    ``block`` is cut into blocks, and every two of these have a place."""
+    names = [F.bit_xor(F.xxhash64(F.lit(k), "pid")).alias(f"s{k}") for k in (1, 2)]
+    sizes = bands.groupBy("band").agg(F.count("pid").alias("n"), *names).where("n > 1")
+    sizes = sizes.groupBy("n", "s1", "s2").agg(F.min("band").alias("band"))
+    # blocks differ in size, so they are planned a little smaller
+    blocks = sizes.select("band", F.when(F.col("n") <= block, 1).otherwise(F.ceil(F.col("n") * 1.1 / block)).cast("int").alias("blocks"))
+    met = bands.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("pid"), "blocks").cast("int"))
+    met = met.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("blocks = 1 or own != other")
+    return met.select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "pid")
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, percent: int = 75, size: int = 5
 ) -> DataFrame:
@@ -116,16 +157,12 @@ def repeated_passages(
     keys = ["k1", "k2"]
     classes = stored(found.groupBy(*keys).agg(F.min("pid").alias("pid")), "paragraph-classes")
     bands = found.join(classes, ["pid", *keys]).select("pid", F.explode("bands").alias("band"))
-    # the least of (pid xor band) picks another paragraph in each band, and gives its pid back
-    centres = bands.groupBy("band").agg(F.min(F.col("pid").bitwiseXOR(F.col("band"))).alias("x"), F.count("pid").alias("n"))
-    centres = centres.where("n > 1").select("band", F.col("x").bitwiseXOR(F.col("band")).alias("centre"))
-    pairs = stored(bands.join(centres, "band").where("pid != centre").select("centre", "pid").distinct(), "paragraph-pairs")
+    met = stored(_meetings(bands, BLOCK), "paragraph-meetings")
 
-    roles = pairs.union(pairs.select("centre", F.col("centre").alias("pid")).distinct())
-    wanted = found.join(roles.select("pid").distinct(), "pid").groupBy("id", "mark").agg(F.collect_list(F.struct("pid", "line")).alias("wanted"))
+    wanted = found.join(met.select("pid").distinct(), "pid").groupBy("id", "mark").agg(F.collect_list(F.struct("pid", "line")).alias("wanted"))
     lines = docs.where("text is not null").join(wanted, ["id", "mark"]).select("wanted", "text").mapInArrow(_cut_lines, "pid long, text string")
-    packets = F.pmod(F.xxhash64("centre"), F.lit(1 + pairs.count() // _PACKET))
-    links = roles.join(lines, "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(size, percent), "a long, b long")
+    packets = F.pmod(F.xxhash64("place"), F.lit(1 + met.count() // _PACKET))
+    links = met.join(lines.dropDuplicates(["pid"]), "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(size, percent), "a long, b long")
 
     parts = connected_components(links).withColumnRenamed("id", "pid")
     classes = classes.join(parts, "pid", "left").select(*keys, F.coalesce("component", "pid").alias("passage"))
