@@ -1,11 +1,17 @@
-"""Repeated passages: paragraphs that stand in several places of a corpus.
+"""Repeated passages: stretches of words that stand in several places of a corpus.
 
-A paragraph is a line of a text. MinHash signatures of its word shingles are cut
-into bands; paragraphs that share a band are compared by their exact Jaccard
-similarity, and components of the links say which are one passage. With 20 bands
-of 4 hashes, a pair at a similarity of 0.75 shares a band in 99.95 of 100 cases.
+Each text is cut in three ways. Its lines are one, as paragraphs are often copied
+whole. The others ignore line breaks: stretches between words chosen by their hash,
+so that cuts fall alike in every copy, and overlapping runs of ``least_words`` words
+that begin at such words. Any 50 words in a row that stand elsewhere too hold a run
+that begins alike in both places, for runs of 20 words.
 
-Equal paragraphs are one class, so a passage that very many texts hold costs a row
+Runs are compared for equality. For lines and stretches, MinHash signatures of their
+word shingles are cut into bands; those that share a band are compared by their exact
+Jaccard similarity, and components of the links say which are one passage. With 20
+bands of 4 hashes, a pair at a similarity of 0.75 shares a band in 99.95 of 100 cases.
+
+Equal ones are one class, so a passage that very many texts hold costs a row
 for each. All classes of a band are compared with each other, in blocks of bounded
 size of which every two meet in one place, and bands with the same classes are
 compared once. Only links that join what all links would are returned.
@@ -22,45 +28,91 @@ from pyspark.sql import functions as F
 
 from comarca.llm.components import connected_components
 from comarca.llm.tables import stored
-from comarca.llm.words import SPACE, U, find_words, list_column, mix, ragged, set_keys, shingle_sets, slices, text_bytes, words_of
+from comarca.llm.words import (
+    SPACE,
+    U,
+    Words,
+    find_words,
+    list_column,
+    mix,
+    ragged,
+    set_keys,
+    shingle_sets,
+    slices,
+    text_bytes,
+    window_hashes,
+    words_of,
+)
 
 BANDS, ROWS = 20, 4
 #: Words that a paragraph must have; shorter ones are headings, greetings and the like.
 LEAST_WORDS = 20
+#: Words of which one begins a run, words on either side of a cut that are no cut,
+#: and words hashed to choose both.
+RUN_STEP, CUT_REACH, CHOICE = 16, 20, 3
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=U)) | U(1)
 #: Paragraphs in a block, of which two meet in one place, and in a task's group.
 BLOCK, _PACKET = 2048, 4096
 
 
-def _paragraphs(least: int, size: int) -> Callable:
-    def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chosen_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Words at which runs begin and words at which texts are cut, chosen by the
+    hash of the words there alone."""
+    n = len(words.hash)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    inside = np.flatnonzero(np.arange(n) + CHOICE <= words.first[1:][text])
+    # no window reaches from one text into the next
+    place = inside + CUT_REACH * (text[inside] + 1)
+    keys = np.full(n + CUT_REACH * len(words.first), np.iinfo(U).max, U)
+    word = np.full(len(keys), -1)
+    keys[place], word[place] = window_hashes(words.hash, CHOICE)[inside], inside
+    if not len(inside):
+        return inside, inside
+    least = np.lib.stride_tricks.sliding_window_view(keys, RUN_STEP).argmin(1)
+    runs = np.unique(word[least + np.arange(len(least))])
+    least = np.lib.stride_tricks.sliding_window_view(keys, 2 * CUT_REACH + 1).argmin(1)
+    cuts = word[np.flatnonzero(least == CUT_REACH) + CUT_REACH]
+    return runs[runs >= 0], cuts[cuts >= 0]
+
+
+def _passages(least: int, size: int) -> Callable:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, at = text_bytes(batch.column("text"))
-            begins = np.unique(np.concatenate([at[:-1], np.flatnonzero(data == 10) + 1]))
-            begins = begins[begins < len(data)]
-            text = np.searchsorted(at, begins, "right") - 1
-            line = np.arange(len(begins)) - np.searchsorted(begins, at[text])
-            words = find_words(data, np.append(begins, len(data)), SPACE)
-            n = np.diff(words.first)
-            long = n >= least
-            values, ends = shingle_sets(words, size)
-            keep = np.repeat(long, np.diff(ends))
-            values, ends = values[keep], np.concatenate([[0], np.cumsum(np.diff(ends)[long])])
-            bands = np.zeros((len(ends) - 1, BANDS), U)
-            for k, factor in enumerate(_FACTORS if len(values) else []):
-                least_hash = np.minimum.reduceat(reorder(values, factor), ends[:-1])
-                bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least_hash + U(k // ROWS))
-            columns = [
-                batch.column("id").take(pa.array(text[long])),
-                batch.column("mark").take(pa.array(text[long])),
-                pa.array(line[long]),
-                pa.array(n[long]),
-                *set_keys(values, ends),
-                list_column(bands.reshape(-1), np.arange(len(bands) + 1) * BANDS),
-            ]
-            yield pa.record_batch(columns, ["id", "mark", "line", "n_words", "k1", "k2", "bands"])
-
-    return paragraphs
+            words = find_words(data, at, SPACE)
+            breaks = np.flatnonzero(data == 10)
+            runs, cuts = chosen_words(words)
+
+            def rows(begin: np.ndarray, n: np.ndarray, *rest: pa.Array) -> pa.RecordBatch:
+                text = np.searchsorted(words.first, begin, "right") - 1
+                line = np.searchsorted(breaks, words.start[begin]) - np.searchsorted(breaks, at[text])
+                ids = [batch.column(c).take(pa.array(text)) for c in ("id", "mark")]
+                columns = [*ids, pa.array(line), pa.array(begin - words.first[text]), pa.array(n), *rest]
+                return pa.record_batch(columns, ["id", "mark", "line", "word", "n_words", "k1", "k2", "bands"])
+
+            for kind, inner in enumerate((np.searchsorted(words.start, breaks), cuts)):
+                first = np.unique(np.concatenate([words.first, inner]))
+                n = np.diff(first)
+                long = n >= least
+                values, ends = shingle_sets(words._replace(first=first), size)
+                values = values[np.repeat(long, np.diff(ends))]
+                ends = np.concatenate([[0], np.cumsum(np.diff(ends)[long])])
+                # lines meet lines only, as a stretch is often like the line that it stands in
+                bands = np.full((len(ends) - 1, BANDS), kind << 8, U)
+                for k, factor in enumerate(_FACTORS if len(values) else []):
+                    least_hash = np.minimum.reduceat(reorder(values, factor), ends[:-1])
+                    bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least_hash + U(k // ROWS))
+                listed = list_column(bands.reshape(-1), np.arange(len(bands) + 1) * BANDS)
+                yield rows(first[:-1][long], n[long], *set_keys(values + U(kind << 8), ends), listed)
+
+            runs = runs[runs + least <= words.first[np.searchsorted(words.first, runs, "right")]]
+            keys = np.zeros((2, len(runs)), U)
+            for k in range(least):
+                keys = mix(keys * np.array([[3], [5]], U) + words.hash[runs + k])
+            none = pa.nulls(len(runs), pa.list_(pa.int64()))
+            yield rows(runs, np.full(len(runs), least), *(pa.array(k.view(np.int64)) for k in keys), none)
+
+    return passages
 
 
 def reorder(values: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -69,15 +121,19 @@ def reorder(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     return values ^ (values >> U(31))
 
 
-def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted lines of each text, a row each."""
-    for batch in batches:
-        pids, texts = [], []
-        for wanted, text in zip(batch.column("wanted").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            lines = text.split("\n")
-            pids += [w["pid"] for w in wanted]
-            texts += [lines[w["line"]] if w["line"] < len(lines) else "" for w in wanted]
-        yield pa.record_batch([pa.array(pids, pa.int64()), pa.array(texts, pa.string())], ["pid", "text"])
+def _shingles(size: int) -> Callable:
+    """The shingles of the wanted passages of each text, a row for each."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, wanted = words_of(batch.column("text"), SPACE), batch.column("wanted")
+            pid, word, n = wanted.flatten().to_numpy().reshape(-1, 3).T
+            text = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy() // 3)
+            hashes = words.hash[ragged(words.first[text] + word, n)]
+            values, at = shingle_sets(words._replace(first=np.concatenate([[0], np.cumsum(n)]), hash=hashes), size)
+            yield pa.record_batch([pa.array(pid), list_column(values, at)], ["pid", "shingles"])
+
+    return shingles
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -108,12 +164,14 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int,
                 tokens, owner, held = tokens[left[owner]], owner[left[owner]], count
 
 
-def _verify(size: int, percent: int) -> Callable:
+def _verify(percent: int) -> Callable:
     """Links between the paragraphs that meet in one place."""
 
     def links(table: pa.Table) -> pa.Table:
         pid, place = table.column("pid").to_numpy(), table.column("place").to_numpy()
-        values, at = shingle_sets(words_of(table.column("text"), SPACE), size)
+        shingles = table.column("shingles").combine_chunks()
+        values = shingles.flatten().to_numpy().view(U)
+        at = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
         order = np.argsort(place, kind="stable")
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
@@ -129,8 +187,9 @@ def _meetings(bands: DataFrame, block: int) -> DataFrame:
     """(place, pid): where the paragraphs of each band meet. A band of more than
     ``block`` is cut into blocks, and every two of these have a place."""
     names = [F.bit_xor(F.xxhash64(F.lit(k), "pid")).alias(f"s{k}") for k in (1, 2)]
-    sizes = bands.groupBy("band").agg(F.count("pid").alias("n"), *names).where("n > 1")
-    sizes = sizes.groupBy("n", "s1", "s2").agg(F.min("band").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("pid").alias("n")).where("n > 1").select("band")
+    bands = stored(bands.join(shared, "band"), "passage-bands")
+    sizes = bands.groupBy("band").agg(F.count("pid").alias("n"), *names).groupBy("n", "s1", "s2").agg(F.min("band").alias("band"))
     # blocks differ in size, so they are planned a little smaller
     blocks = sizes.select("band", F.when(F.col("n") <= block, 1).otherwise(F.ceil(F.col("n") * 1.1 / block)).cast("int").alias("blocks"))
     met = bands.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("pid"), "blocks").cast("int"))
@@ -141,53 +200,92 @@ def _meetings(bands: DataFrame, block: int) -> DataFrame:
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, percent: int = 75, size: int = 5
 ) -> DataFrame:
-    """(doc_id, line, n_words, first_doc_id, first_line, removed, mark): a row for each
-    paragraph of ``least_words`` or more words that stands in several places.
-
-    Lines count from 0. The first place, by document and line, is kept and
-    ``removed`` is true for all others, also within one document. Null, empty
-    and unique texts give no rows. Rows with a null id are ignored; rows that
-    repeat an id and a text are one document, and ``mark``, a hash of the text,
-    tells different texts of one id apart. Other columns are ignored.
+    """(doc_id, line, word, n_words, first_doc_id, first_line, first_word, removed, mark):
+    a row for each passage of ``least_words`` or more words that stands in several places.
+
+    A passage begins at ``word`` of its text, which is in ``line``; both count from
+    0. Passages can overlap and run over line breaks. The first place, by document
+    and word, is kept and ``removed`` is true for all others, also within one
+    document. Null, empty and unique texts give no rows. Rows with a null id are
+    ignored; rows that repeat an id and a text are one document, and ``mark``, a
+    hash of the text, tells different texts of one id apart. Other columns are
+    ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    schema = "id long, mark long, line long, n_words long, k1 long, k2 long, bands array<long>"
-    found = docs.mapInArrow(_paragraphs(least_words, size), schema)
-    found = stored(found.withColumn("pid", F.monotonically_increasing_id()), "paragraphs")
-    keys = ["k1", "k2"]
-    classes = stored(found.groupBy(*keys).agg(F.min("pid").alias("pid")), "paragraph-classes")
+    place, keys = ["id", "mark", "line", "word", "n_words"], ["k1", "k2"]
+    found = docs.mapInArrow(_passages(least_words, size), "id long, mark long, line long, word long, n_words long, k1 long, k2 long, bands array<long>")
+    found = stored(found.withColumn("pid", F.monotonically_increasing_id()), "passages-found")
+    runs, found = found.where("bands is null"), found.where("bands is not null")
+    classes = stored(found.groupBy(*keys).agg(F.min("pid").alias("pid")), "passage-classes")
     bands = found.join(classes, ["pid", *keys]).select("pid", F.explode("bands").alias("band"))
-    met = stored(_meetings(bands, BLOCK), "paragraph-meetings")
+    met = stored(_meetings(bands, BLOCK), "passage-meetings")
 
-    wanted = found.join(met.select("pid").distinct(), "pid").groupBy("id", "mark").agg(F.collect_list(F.struct("pid", "line")).alias("wanted"))
-    lines = docs.where("text is not null").join(wanted, ["id", "mark"]).select("wanted", "text").mapInArrow(_cut_lines, "pid long, text string")
+    wanted = found.join(met.select("pid").distinct(), "pid").groupBy("id", "mark")
+    wanted = wanted.agg(F.flatten(F.collect_list(F.array("pid", "word", "n_words"))).alias("wanted"))
+    shingles = docs.where("text is not null").join(wanted, ["id", "mark"]).select("wanted", "text").mapInArrow(_shingles(size), "pid long, shingles array<long>")
     packets = F.pmod(F.xxhash64("place"), F.lit(1 + met.count() // _PACKET))
-    links = met.join(lines.dropDuplicates(["pid"]), "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(size, percent), "a long, b long")
+    links = met.join(shingles.dropDuplicates(["pid"]), "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(percent), "a long, b long")
 
     parts = connected_components(links).withColumnRenamed("id", "pid")
     classes = classes.join(parts, "pid", "left").select(*keys, F.coalesce("component", "pid").alias("passage"))
-    placed = stored(found.select("id", "mark", "line", "n_words", *keys).distinct().join(classes, keys).drop(*keys), "passages")
-    first = placed.groupBy("passage").agg(F.min(F.struct("id", "line", "mark")).alias("first"), F.count("id").alias("places")).where("places > 1")
+    again = runs.groupBy(*keys).agg(F.min("pid").alias("passage"), F.count("pid").alias("n")).where("n > 1").drop("n")
+    placed = found.join(classes, keys).select(*place, "passage").union(runs.join(again, keys).select(*place, "passage"))
+    placed = stored(placed.distinct(), "passages")
+    first = placed.groupBy("passage").agg(F.min(F.struct("id", "word", "mark", "line")).alias("first"), F.count("id").alias("places")).where("places > 1")
     return placed.join(first, "passage").select(
         F.col("id").alias("doc_id"),
         "line",
+        "word",
         "n_words",
         F.col("first.id").alias("first_doc_id"),
         F.col("first.line").alias("first_line"),
-        (F.struct("id", "line", "mark") != F.col("first")).alias("removed"),
+        F.col("first.word").alias("first_word"),
+        (F.struct("id", "word", "mark", "line") != F.col("first")).alias("removed"),
         "mark",
     )
 
 
+def cut_words(text: bytes, start: np.ndarray, gone: np.ndarray) -> bytes:
+    """``text`` less the words marked in ``gone``, and less lines of which no
+    word is left; ``start`` has the first byte of each word."""
+    data = np.frombuffer(text, np.uint8)
+    edges = np.concatenate([[0], start, [len(data)]])
+    keep = np.repeat(np.concatenate([[True], ~gone]), np.diff(edges)) | (data == 10)
+    line = np.searchsorted(np.flatnonzero(data == 10), start)
+    lines = text.count(b"\n") + 1
+    held, left = np.bincount(line, minlength=lines), np.bincount(line[~gone], minlength=lines)
+    kept = data[keep].tobytes().split(b"\n")
+    return b"\n".join(t if h == n else t.rstrip() for t, h, n in zip(kept, held.tolist(), left.tolist(), strict=True) if n or not h)
+
+
+def _cut(text_col: str) -> Callable:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            column = batch.schema.get_field_index(text_col)
+            words, texts = words_of(batch.column(column), SPACE), batch.column(column).to_pylist()
+            _, at = text_bytes(batch.column(column))
+            keep = np.ones(len(batch), bool)
+            for i, ranges in enumerate(batch.column("_gone")):
+                if ranges.is_valid:
+                    first, n = ranges.values.to_numpy().reshape(-1, 2).T
+                    own = slice(words.first[i], words.first[i + 1])
+                    edge = np.zeros(own.stop - own.start + 1, np.int64)
+                    np.add.at(edge, first, 1)
+                    np.add.at(edge, first + n, -1)
+                    texts[i] = cut_words(texts[i].encode(), words.start[own] - at[i], np.cumsum(edge[:-1]) > 0).decode()
+                    keep[i] = bool(texts[i].strip())
+            batch = batch.set_column(column, text_col, pa.array(texts, batch.schema.field(column).type))
+            yield batch.drop_columns(["_gone"]).filter(pa.array(keep))
+
+    return cut
+
+
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the removed lines of ``passages`` cut out of their texts.
+    """``docs`` with the removed ``passages`` cut out of their texts.
 
-    Rows of which nothing is left go; all other rows and all columns stay.
+    Lines and rows of which nothing is left go; all other rows and all columns stay.
     """
     gone = passages.where("removed").groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
-    gone = gone.agg(F.collect_set(F.col("line").cast("int")).alias("_gone"))
+    gone = gone.agg(F.flatten(F.collect_list(F.array("word", "n_words"))).alias("_gone"))
     joined = docs.join(gone, (docs[id_col] == gone["_id"]) & (F.xxhash64(docs[text_col]) == gone["_mark"]), "left")
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)
-    left = joined.withColumn(text_col, text).where(F.col("_gone").isNull() | F.regexp_like(text_col, F.lit(r"\S")))
-    return left.select(*docs.columns)
+    return joined.select(*(docs[c] for c in docs.columns), "_gone").mapInArrow(_cut(text_col), docs.schema)
