@@ -7,7 +7,8 @@ its nearest ones, prunes these links so that a few in different directions stay
 cell's flat graph. A search for each vector starts at the shards' medoids, walks
 greedily towards it, and then expands over everything within range. Every link is
 verified in double precision. An audit compares the links of sampled vectors with a
-scan of all rows; too low a recall repeats the search with wider overlap.
+scan of all rows; too low a recall repeats the search with wider overlap. Every
+sampled vector that has links counts alike, and those with few links on their own.
 
 Equal vectors are one row with a count. Cells that are too large, such as those of
 one huge group of near copies, are split into parts, and every vector of the cell
@@ -35,8 +36,10 @@ CELL, PART = 2048, 16384
 SHARD, NEAR, DEGREE, WIDTH = 1024, 48, 16, 24
 #: How far below the wanted cosine the expansion still goes on from a vector.
 SLACK = 0.03
-#: Vectors in the audit, and the recall that it asks for.
-AUDIT, RECALL = 256, 0.97
+#: Vectors sampled for the audit, and again if fewer than ENOUGH have few links.
+AUDIT, LARGE_AUDIT, ENOUGH = 4096, 16384, 256
+#: Links that are few, and the recall that the audit asks for.
+FEW, RECALL = 64, 0.97
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -231,14 +234,29 @@ def _cells(centres, count: int) -> Callable:
 def _audit(sample, least: float) -> Callable:
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, x = sample.value
+        n = np.zeros(len(ids), np.int64)
         for batch in batches:
-            copies = batch.column("copies").to_numpy()
-            near = (unit_rows(batch.column("embedding")) @ x.T >= least) & (batch.column("id").to_numpy()[:, None] != ids)
-            yield pa.record_batch([pa.array(ids), pa.array((near * copies[:, None]).sum(0))], ["id", "n"])
+            for i in range(0, len(batch), 1024):
+                part = batch.slice(i, 1024)
+                row, hit = np.nonzero(unit_rows(part.column("embedding")).astype(np.float32) @ x.T >= least)
+                other = part.column("id").to_numpy()[row] != ids[hit]
+                n += np.bincount(hit[other], part.column("copies").to_numpy()[row[other]], len(ids)).astype(np.int64)
+        some = n > 0
+        yield pa.record_batch([pa.array(ids[some]), pa.array(n[some])], ["id", "n"])
 
     return audit
 
 
+def recall(truth: dict[int, int], got: dict[int, int]) -> float:
+    """The mean share of its links that a vector got, for vectors with few links
+    or for those with many, whichever is lower."""
+    shares: dict[bool, list[float]] = {True: [], False: []}
+    for i, n in truth.items():
+        if n:
+            shares[n <= FEW].append(min(got.get(i, 0), n) / n)
+    return min((sum(s) / len(s) for s in shares.values() if s), default=1.0)
+
+
 def link_embeddings(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept), a row for each of ``vectors``.
 
@@ -261,21 +279,26 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     rows = stored(rows.select("id", "copies", "embedding"), "vectors")
 
     total, overlap = rows.count(), 4
-    sample = lambda n, seed: rows.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(1, total // n))) == 0).orderBy("id").select("id", "embedding").toArrow()
+    picked = lambda n, seed, col="id": F.pmod(F.xxhash64(F.lit(seed), col), F.lit(max(1, total // n))) == 0
+    sample = lambda n, seed: rows.where(picked(n, seed)).orderBy("id").select("id", "embedding").toArrow()
     if total:
         centres = unit_rows(sample(-(-total // CELL), 1).column("embedding")) if total > CELL else np.ones((1, size.size))
-        audit = sample(AUDIT, 2)
-        sent = spark.sparkContext.broadcast((audit.column("id").to_numpy(), unit_rows(audit.column("embedding"))))
-        truth = {r.id: r.n for r in rows.mapInArrow(_audit(sent, least), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
     if not total or not len(centres):
         centres = np.ones((1, size.size if size else 1))
+    truth: dict[int, int] = {}
+    for audited in (AUDIT, LARGE_AUDIT) if overlap < len(centres) else ():
+        audit = sample(audited, 2)
+        sent = spark.sparkContext.broadcast((audit.column("id").to_numpy(), unit_rows(audit.column("embedding")).astype(np.float32)))
+        truth = {r.id: r.n for r in rows.mapInArrow(_audit(sent, least), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
+        if audited >= total or sum(n <= FEW for n in truth.values()) >= ENOUGH:
+            break
     while True:
         found = stored(_search_cells(rows, centres.astype(np.float32), overlap, least), "vector-links")
         counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
         if not total or overlap >= len(centres):
             break
-        got = {r.a: r.n for r in counts.where(F.col("a").isin([int(i) for i in truth])).collect()}
-        if sum(min(got.get(i, 0), n) for i, n in truth.items()) >= RECALL * sum(truth.values()):
+        got = {r.a: r.n for r in counts.where(picked(audited, 2, "a")).collect()}
+        if recall(truth, got) >= RECALL:
             break
         overlap *= 2
 
