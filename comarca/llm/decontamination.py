@@ -1,12 +1,12 @@
-"""Benchmark decontamination with suffix arrays of the training texts.
+"""Benchmark decontamination with an index of the training texts' word windows.
 
-Each task takes its share of the texts as shards of a few MB. A shard's suffix
-array lists all its word positions, sorted by the words that follow. Every
-suffix of every benchmark item is looked up there by binary search; a match
+Each task takes its share of the texts as shards of a few MB. A shard's index
+lists all its word positions, sorted by a hash of the ten words that follow. Every
+window of every benchmark item is looked up there by binary search; a match
 gives the places where the item's words stand verbatim. No text leaves its task.
 
-Sorting looks at as many words as a match needs (ten), hashed to 64 bits; longer
-matches show as runs of neighbouring places. The benchmark is sent to the
+A match is ten words, hashed to 64 bits; longer ones show as runs of neighbouring
+places. The benchmark is sent to the
 executors in blocks of bounded size, with one pass over the texts per block.
 """
 
@@ -27,7 +27,7 @@ BLOCK_BYTES = 64 << 20
 FOUND = "id long, mark long, n_words long, spans array<long>, items array<string>"
 
 
-def suffix_array(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+def window_index(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Places from which a text has ``size`` more words, sorted by these words'
     hash, and the hashes."""
     count = np.maximum(np.diff(words.first) - size + 1, 0)
@@ -37,7 +37,7 @@ def suffix_array(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], places[order]
 
 
-def test_suffixes(texts: pa.Array, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def test_windows(texts: pa.Array, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Window length: the windows' hashes and their items. Items of fewer
     words than ``size`` are one window."""
     words, out = words_of(texts, NON_ALNUM), {}
@@ -54,7 +54,7 @@ def find_items(words: Words, tests: dict) -> tuple[np.ndarray, np.ndarray, np.nd
     """Which words stand in a match, and the distinct (text, item) pairs."""
     edge, pairs = np.zeros(len(words.hash) + 1, np.int64), [np.zeros((0, 2), np.int64)]
     for size, (hashes, items) in tests.items():
-        keys, places = suffix_array(words, size)
+        keys, places = window_index(words, size)
         distinct, which = np.unique(hashes, return_inverse=True)
         low, high = np.searchsorted(keys, distinct, "left"), np.searchsorted(keys, distinct, "right")
         hit = places[ragged(low, high - low)]
@@ -119,7 +119,7 @@ def _test_blocks(benchmark: DataFrame, window: int, item_col: str, text_col: str
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow()
-        tests = test_suffixes(block.column("text").combine_chunks(), window)
+        tests = test_windows(block.column("text").combine_chunks(), window)
         yield benchmark.sparkSession.sparkContext.broadcast((tests, block.column("item").to_pylist()))
 
 
@@ -146,10 +146,11 @@ def find_benchmark(
     item_text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """(doc_id, n_words, n_hit, longest, items, spans), a row for each of ``docs``.
+    """(doc_id, n_words, n_hit, longest_stretch, items, spans), a row for each of ``docs``.
 
     ``n_hit`` counts the text's words inside any occurrence of ``window``
-    consecutive item words; ``longest`` is the longest stretch of such words,
+    consecutive item words; ``longest_stretch`` is the longest stretch of such words, which
+    can hold several passages that touch,
     ``spans`` holds each stretch's first word and the one after its last,
     ``items`` the ids of the items found, as sorted text. An item of fewer
     words counts as a whole. Null and empty texts have no words, and items
@@ -169,7 +170,7 @@ def find_benchmark(
         F.col("id").alias("doc_id"),
         "n_words",
         F.expr("aggregate(lengths, 0L, (a, b) -> a + b)").alias("n_hit"),
-        F.coalesce(F.array_max("lengths"), F.lit(0).cast("long")).alias("longest"),
+        F.coalesce(F.array_max("lengths"), F.lit(0).cast("long")).alias("longest_stretch"),
         F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"),
         "spans",
     )

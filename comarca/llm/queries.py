@@ -79,7 +79,7 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest",
+        "longest_stretch",
     )
 
 
