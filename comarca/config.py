@@ -18,6 +18,31 @@ TOTAL_ROW_WORD = "Total"
 HEADING_WORDS = (HEADING_ROW_WORD, TOTAL_ROW_WORD)
 SUMMARY_WORD = "RESUMEN"
 
+# Header names of the delivered directory and registry files, for the columns
+# that the reports need: raw table column -> header.
+DIRECTORY_HEADERS = {
+    "province_id": "ID_PROV",
+    "province": "Provincia",
+    "department_id": "ID_DEPTO",
+    "name": "Nombre",
+    "mail": "Mail ",
+    "capacity": "Capacidad",
+}
+REGISTRY_HEADERS = {
+    "school_id": "Cueanexo",
+    "locality_id": "Código de localidad",
+    "department": "Departamento",
+    "mainstream": "Común",
+    "nursery": "Nivel inicial - Jardín maternal",
+    "preschool": "Nivel inicial - Jardín de infantes",
+    "primary_school": "Primario",
+    "secondary_school": "Secundario",
+    "technical": "Secundario - INET",
+}
+
+# The edition in the file name of a corrected census sheet, before the extension.
+EDITION_IN_NAME = r"-v([0-9]+)(?=\.[^.]*$)"
+
 # Age bands, inclusive upper bounds, first match wins: (upper age, band name).
 AGE_BANDS = ((4, "kindergarten"), (12, "primary"), (17, "secondary"))
 

@@ -13,10 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca import config as C
-from comarca.plans import census, directory, registry, reports
+from comarca.plans import census, directory, registry, reports, revisions
 from comarca.plans.sql import run_statements
 from comarca.plans.model import build_model, report_inputs, report_inputs_from_model
 from comarca.sources import tables
+from comarca.sources.ingest import read_census_workbooks, read_centres_csv, read_school_workbooks
 from comarca.sources.report_csv import read_report_csv, write_report_csv
 from comarca.sources.snapshots import read_snapshot, write_tables
 from comarca.sources.workspace import new_folder
@@ -81,6 +82,10 @@ def population_by_province_job(spark: SparkSession, tables_dir: str) -> DataFram
     return census.population_by_province(_wide(spark, tables_dir))
 
 
+def census_revision_effects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.revision_effects(_cells(spark, tables_dir), tables.census_revisions(spark, tables_dir))
+
+
 def age_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.age_profile(census.census_tidy(_cells(spark, tables_dir)))
 
@@ -211,11 +216,11 @@ def report_mail_domain_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _totals(spark, d) -> DataFrame:
-    return reports.report_department_totals(_inputs(spark, d))
+    return reports.department_totals(_inputs(spark, d))
 
 
 def _report1(spark, d) -> DataFrame:
-    return reports.report_schools_by_level(_inputs(spark, d))
+    return reports.schools_by_level(_inputs(spark, d))
 
 
 def centres_by_province_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,6 +301,26 @@ def build_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return manifest
 
 
+def reports_from_deliveries(spark: SparkSession, directory_dir: str, registry_dir: str, census_dir: str) -> DataFrame:
+    """The figures of the four department reports, straight from the files that
+    the offices deliver under their original headers.
+
+    Each delivery is read once: its columns are written as a table, as the
+    reports count the listings several times and decoding workbooks is slow.
+    A delivery without a needed header fails before anything is counted.
+    """
+    delivered = {
+        "census_cells": read_census_workbooks(spark, census_dir),
+        "school_registry": read_school_workbooks(spark, registry_dir, headers=C.REGISTRY_HEADERS, columns=tuple(C.REGISTRY_HEADERS)),
+        "culture_centres": read_centres_csv(spark, directory_dir, C.DIRECTORY_HEADERS, tuple(C.DIRECTORY_HEADERS)),
+    }
+    root = new_folder(spark, "deliveries")
+    paths = {name: f"{root}/{name}" for name in delivered}
+    write_tables(spark, paths, delivered)
+    cells, schools, centres = (spark.read.schema(delivered[name].schema).parquet(path) for name, path in paths.items())
+    return reports.department_figures(report_inputs(cells, schools, centres))
+
+
 def run_all_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the model, then write the four reports and four chart datasets
     as headed CSV folders with a leading index; return (name, rows).
@@ -309,7 +334,7 @@ def run_all_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     run, _ = build_model(spark, _cells(spark, tables_dir), registry_rows, centres, model_root)
     inp = report_inputs_from_model(read_snapshot(spark, model_root, run), registry_rows, centres)
 
-    work = {"report_department_totals": reports.report_department_totals(inp), "report_schools_by_level": reports.report_schools_by_level(inp)}
+    work = {"report_department_totals": reports.department_totals(inp), "report_schools_by_level": reports.schools_by_level(inp)}
     paths = {name: f"{root}/_work/{name}" for name in work}
     write_tables(spark, paths, work)
     totals = spark.read.parquet(paths["report_department_totals"])

@@ -136,6 +136,16 @@ def merge_band_partials(partials: DataFrame, *keys: str) -> DataFrame:
     return partials.groupBy(*keys, "department_id").agg(*aggs)
 
 
+def people_by_band(tidy: DataFrame, *keys: str) -> DataFrame:
+    """People per ``keys``, department and band label, one row for each band
+    and one for the total, 0 where a band has no rows. Every number adds up
+    over parts of the census."""
+    sums = [F.sum(F.when(F.col("band") == band, F.col("people")).otherwise(0)).alias(label) for band, label in C.BAND_LABELS]
+    wide = _recoded(tidy, *keys).groupBy(*keys, "department_id").agg(*sums, F.coalesce(F.sum("people"), F.lit(0)).alias(C.TOTAL_LABEL))
+    labels = [label for _, label in C.BAND_LABELS] + [C.TOTAL_LABEL]
+    return wide.unpivot([*keys, "department_id"], labels, "band", "people")
+
+
 def _band_aggregate(tidy: DataFrame) -> DataFrame:
     return band_partials(tidy)
 

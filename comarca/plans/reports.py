@@ -72,17 +72,18 @@ def _zero(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
 
 
-def report_schools_by_level(inp: ReportInputs) -> DataFrame:
-    """Report 1: schools offering each level beside that band's population.
-
-    One conditional aggregate (a single shuffle) turns level rows into three
-    counts per department, then one left join to the departments.
-    """
+def _level_counts(school_levels: DataFrame) -> DataFrame:
+    """Schools offering each level per department: one conditional aggregate,
+    a single shuffle, turns level rows into three counts."""
     names = ("kindergartens", "primaries", "secondaries")
-    counts = inp.school_levels.groupBy("department_id").agg(
+    return school_levels.groupBy("department_id").agg(
         *[F.count(F.when(F.col("level_id") == level_id, 1)).alias(name) for name, (level_id, _, _) in zip(names, C.SCHOOL_LEVELS)]
     )
-    out = departments(inp).join(counts, "department_id", "left").select(
+
+
+def schools_by_level(inp: ReportInputs) -> DataFrame:
+    """Schools offering each level beside that band's population, in no order."""
+    return departments(inp).join(_level_counts(inp.school_levels), "department_id", "left").select(
         "province",
         "department",
         "department_id",
@@ -93,7 +94,11 @@ def report_schools_by_level(inp: ReportInputs) -> DataFrame:
         _zero("secondaries"),
         "pop_secondary",
     )
-    return out.orderBy(*sort_columns(SCHOOLS_BY_LEVEL_ORDER))
+
+
+def report_schools_by_level(inp: ReportInputs) -> DataFrame:
+    """Report 1: ``schools_by_level`` in the report's order."""
+    return schools_by_level(inp).orderBy(*sort_columns(SCHOOLS_BY_LEVEL_ORDER))
 
 
 SCHOOLS_BY_LEVEL_ORDER = ("province", "-primaries", "department", "department_id")
@@ -111,7 +116,8 @@ def report_large_centres(inp: ReportInputs, threshold: int = C.LARGE_CENTRE_SEAT
     return out.orderBy(*sort_columns(LARGE_CENTRES_ORDER))
 
 
-def _department_totals(inp: ReportInputs, zero_fill: bool) -> DataFrame:
+def department_totals(inp: ReportInputs, zero_fill: bool = True) -> DataFrame:
+    """The rows of report 3 in no order, for aggregates and joins."""
     schools = _count_by_department(inp.schools, "schools")
     centres = _count_by_department(inp.centres, "centres")
     joined = departments(inp).join(schools, "department_id", "left").join(centres, "department_id", "left")
@@ -127,7 +133,7 @@ def report_department_totals(inp: ReportInputs, zero_fill: bool = True) -> DataF
 
     ``zero_fill=False`` leaves missing counts NULL, sorted after numbers.
     """
-    return _department_totals(inp, zero_fill).orderBy(*sort_columns(TOTALS_ORDER))
+    return department_totals(inp, zero_fill).orderBy(*sort_columns(TOTALS_ORDER))
 
 
 def report_department_totals_v1(inp: ReportInputs) -> DataFrame:
@@ -147,6 +153,20 @@ def report_department_totals_v1(inp: ReportInputs) -> DataFrame:
     return out.orderBy(*sort_columns(TOTALS_ORDER))
 
 
+def _mail_domains(links: DataFrame, pick: str, first_label_rule: bool = False) -> DataFrame:
+    """One mail domain for each department that has an address link."""
+    rule = mail_domain_first_label if first_label_rule else mail_domain
+    labelled = links.select("department_id", rule(F.col("mail")).alias("domain"))
+    if pick == "max":
+        # Distinct (department, label) pairs first, a hash aggregate, so the
+        # sort-based text max sees one row per pair rather than every link.
+        pairs = labelled.distinct()
+        return pairs.groupBy("department_id").agg(F.max("domain").alias("domain"))
+    if pick == "mode":
+        return group_mode(labelled, ["department_id"], "domain", "domain")
+    raise ValueError(f"pick must be 'max' or 'mode', not {pick!r}")
+
+
 def report_mail_domain(inp: ReportInputs, pick: str = "max", first_label_rule: bool = False) -> DataFrame:
     """Report 4: one mail domain per department, NULL when it has no link.
 
@@ -154,23 +174,42 @@ def report_mail_domain(inp: ReportInputs, pick: str = "max", first_label_rule: b
     most links (ties to the smallest). ``first_label_rule`` uses the first
     version's domain rule.
     """
-    rule = mail_domain_first_label if first_label_rule else mail_domain
-    labelled = inp.links.select("department_id", rule(F.col("mail")).alias("domain"))
-    if pick == "max":
-        # Distinct (department, label) pairs first, a hash aggregate, so the
-        # sort-based text max sees one row per pair rather than every link.
-        pairs = labelled.distinct()
-        chosen = pairs.groupBy("department_id").agg(F.max("domain").alias("domain"))
-    elif pick == "mode":
-        chosen = group_mode(labelled, ["department_id"], "domain", "domain")
-    else:
-        raise ValueError(f"pick must be 'max' or 'mode', not {pick!r}")
+    chosen = _mail_domains(inp.links, pick, first_label_rule)
     out = departments(inp).join(chosen, "department_id", "left").select(
         "province", "department", "department_id", "domain"
     )
     return out.orderBy(*sort_columns(MAIL_DOMAIN_ORDER))
 
 
+def department_figures(inp: ReportInputs, threshold: int = C.LARGE_CENTRE_SEATS) -> DataFrame:
+    """The figures of all four reports side by side, one row per row of the
+    department table, in no order.
+
+    Listings are counted per department first (large centres with the
+    others), so every join meets one row per department on either side.
+    """
+    centres = inp.centres.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("centres"), F.count(F.when(F.col("capacity") > threshold, 1)).alias("large_centres")
+    )
+    facts = departments(inp)
+    for counts in (_level_counts(inp.school_levels), _count_by_department(inp.schools, "schools"), centres, _mail_domains(inp.links, "max")):
+        facts = facts.join(counts, "department_id", "left")
+    return facts.select(
+        "province",
+        "department",
+        "department_id",
+        _zero("kindergartens"),
+        "pop_kindergarten",
+        _zero("primaries"),
+        "pop_primary",
+        _zero("secondaries"),
+        "pop_secondary",
+        *(_zero(c) for c in ("large_centres", "schools", "centres")),
+        "pop_total",
+        "domain",
+    )
+
+
 def centres_by_province(totals: DataFrame) -> DataFrame:
     """Chart data: centres summed per province of report 3."""
     return (

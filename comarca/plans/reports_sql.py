@@ -97,6 +97,16 @@ FROM deps d LEFT JOIN (
 ) m ON m.department_id = d.department_id
 """
 
+DEPARTMENT_FIGURES_SQL = _BASE + """
+SELECT r1.*, coalesce(cen.large_centres, 0) AS large_centres, r3.schools, r3.centres, r3.pop_total, m.domain
+FROM r1
+JOIN r3 ON r3.department_id = r1.department_id AND r3.province = r1.province
+LEFT JOIN cen ON cen.department_id = r1.department_id
+LEFT JOIN (
+  SELECT department_id, max(lower(regexp_extract(mail, '@([^.]+)', 1))) AS domain FROM links GROUP BY 1
+) m ON m.department_id = r1.department_id
+"""
+
 CENTRES_BY_PROVINCE_SQL = _BASE + "SELECT province, CAST(sum(centres) AS BIGINT) AS centres FROM r3 GROUP BY province"
 
 PROVINCE_TOTALS_SQL = _BASE + """

@@ -27,6 +27,12 @@ CENSUS_CELLS = _struct(
     ("source", S), ("pos", L), ("c0", S), ("c1", S), ("c2", S), ("c3", S),
 )
 
+# Census sheets delivered again with corrections: as above, with the number of
+# the delivery (2 for the first correction of a sheet).
+CENSUS_REVISIONS = _struct(
+    ("source", S), ("edition", L), ("pos", L), ("c0", S), ("c1", S), ("c2", S), ("c3", S),
+)
+
 # School registry listings.
 SCHOOL_REGISTRY = _struct(
     ("school_id", L), ("source", S), ("pos", L), ("province", S), ("name", S),
@@ -47,6 +53,7 @@ CULTURE_CENTRES = _struct(
 
 RAW_TABLES = {
     "census_cells": CENSUS_CELLS,
+    "census_revisions": CENSUS_REVISIONS,
     "school_registry": SCHOOL_REGISTRY,
     "culture_centres": CULTURE_CENTRES,
 }

@@ -23,6 +23,10 @@ def census_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "census_cells")
 
 
+def census_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "census_revisions")
+
+
 def school_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "school_registry")
 

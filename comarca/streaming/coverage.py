@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comarca import config as C
-from comarca.plans import census, directory, registry
+from comarca.plans import census, directory, registry, revisions
 from comarca.schemas import CULTURE_CENTRES, without
 from comarca.sources.ingest import CSV_OPTIONS, read_census_workbooks, read_school_workbooks
 from comarca.streaming.sink import committed_rows, compact, latest_rows, write_batch
 
 PARTIALS = "band_partials"
+SHEETS = "sheet_partials"
 CURRENT = "counts"
 
 
@@ -71,6 +72,48 @@ def compact_population_state(spark: SparkSession, state_dir: str) -> int | None:
     return compact(spark, f"{state_dir.rstrip('/')}/{PARTIALS}", census.merge_band_partials)
 
 
+# Department populations with corrections ---------------------------------------
+
+
+def start_revisions_stream(
+    spark: SparkSession, sheets_dir: str, state_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Process every census workbook not yet seen in ``sheets_dir``, first
+    deliveries and corrections alike, and stop.
+
+    A correction has its edition in the file name: ``north-v3.xlsx`` is the
+    third edition of ``north.xlsx``. The state, under
+    ``<state_dir>/sheet_partials``, has partial sums per delivery, so a sheet
+    can be replaced whole, and an old edition that comes late does no harm.
+    """
+    cells = read_census_workbooks(spark, sheets_dir, stream=True, files_per_trigger=files_per_trigger)
+    edition = F.regexp_extract("source", C.EDITION_IN_NAME, 1).try_cast("bigint")
+    cells = cells.withColumn("edition", F.coalesce(edition, F.lit(revisions.FIRST_EDITION)))
+    cells = cells.withColumn("source", F.regexp_replace("source", C.EDITION_IN_NAME, ""))
+    target = f"{state_dir.rstrip('/')}/{SHEETS}"
+
+    def write_partials(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the plan reads the sheets several times
+        write_batch(revisions.sheet_partials(batch).withColumn("arrived", F.lit(batch_id).cast("bigint")), target, batch_id)
+        batch.unpersist()
+
+    return _start(cells, "census_revisions", checkpoint_dir, write_partials, "append")
+
+
+def population_wide_revised(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Department populations over the newest edition of every sheet
+    processed so far, by the rules of ``population_wide``."""
+    partials = committed_rows(spark, f"{state_dir.rstrip('/')}/{SHEETS}").drop("batch_id")
+    return revisions.population_from_sheets(revisions.newest_partials(partials))
+
+
+def compact_revisions_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Write the newest edition's partials of every sheet processed so far as
+    one table and leave out all they replace; returns the newest batch
+    covered. Safe while the stream runs."""
+    return compact(spark, f"{state_dir.rstrip('/')}/{SHEETS}", revisions.newest_partials)
+
+
 # Centre and school counts ----------------------------------------------------
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("census_cells", "school_registry", "culture_centres")
+TABLES = ("census_cells", "census_revisions", "school_registry", "culture_centres")
 
 
 def _norm(v):
@@ -23,8 +23,8 @@ def duckdb_rows(tables_dir: str | dict[str, str], sql: str) -> tuple[list[str],
     table name maps to."""
     folders = tables_dir if isinstance(tables_dir, dict) else {t: tables_dir for t in TABLES}
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folders[t]}/{t}.parquet')")
+    for t, folder in folders.items():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()

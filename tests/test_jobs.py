@@ -175,9 +175,9 @@ def test_census_block_totals_on_hand_built_sheets(spark):
         for r in census.census_block_totals(cells, bucket_rows=3).collect()
     }
     assert got == {
-        ("a.xlsx", 2): (6001, "Uno", 2, 11, 11, 1, True),
-        ("a.xlsx", 8): (6002, "Dos", 1, 3, 4, 1, False),
-        ("b.xlsx", 0): (6001, None, 2, 4, None, 0, False),
+        ("a.xlsx", 2): (6001, "Uno", 2, 11, 11, 1, 0, True),
+        ("a.xlsx", 8): (6002, "Dos", 1, 3, 4, 1, 0, False),
+        ("b.xlsx", 0): (6001, None, 2, 4, None, 0, 0, False),
     }
 
 

@@ -5,6 +5,7 @@ All names, codes and addresses below are made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pyarrow as pa
@@ -111,6 +112,50 @@ def test_centres_csv_keeps_file_positions_and_text(spark, scratch_dir):
     assert got[("dir_2.csv", 0)]["capacity"] == 250.5
 
 
+def write_text(folder: str, name: str, text: str) -> None:
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+
+
+def test_csv_columns_are_found_by_each_files_header(spark, scratch_dir):
+    write_text(scratch_dir, "a.csv", "\ufeffID_PROV,Nombre,Mail ,Extra\r\n6,Uno,a@x.test,zz\r\n\r\n7,\"Dos, y \"\"medio\"\"\",,\r\n")
+    write_text(scratch_dir, "B.CSV", "Mail ,Otra,ID_PROV,Nombre\nb@x.test,1,94,Tres\n")
+    headers = {"province_id": "ID_PROV", "name": "Nombre", "mail": "Mail "}
+    for line_breaks in (True, False):
+        rows = read_centres_csv(spark, scratch_dir, headers, list(headers), line_breaks)
+        assert rows.columns == ["source", "pos", "province_id", "name", "mail"]
+        assert sorted(map(tuple, rows.collect())) == [
+            ("B.CSV", 0, 94, "Tres", "b@x.test"),
+            ("a.csv", 0, 6, "Uno", "a@x.test"),
+            ("a.csv", 1, 7, 'Dos, y "medio"', None),
+        ]
+
+
+def test_csv_without_a_needed_header_or_with_a_cut_row_fails(spark, scratch_dir):
+    write_text(scratch_dir, "a.csv", "name,mail\nUno,a@x.test\nDos\n")
+    with pytest.raises(ValueError, match="a.csv: the header lacks"):
+        read_centres_csv(spark, scratch_dir, columns=["name", "capacity"])
+    with pytest.raises(Exception, match="a.csv: row 1 doesn't fit the header"):
+        read_centres_csv(spark, scratch_dir, columns=["name"]).collect()
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_large_csv_is_read_in_parts_with_right_positions(spark, scratch_dir, line_breaks):
+    # Fields with commas, quotes and, where allowed, blank lines that cross the parts.
+    filler = ['plain', 'a, "b"', "\n\nafter a gap\n" if line_breaks else "one line", ""]
+    rows = [(i, filler[i % 4], "é" * (i % 50)) for i in range(3000)]
+    with open(os.path.join(scratch_dir, "big.csv"), "w", encoding="utf-8", newline="") as f:
+        writer = csv.writer(f, lineterminator="\n")
+        writer.writerows([("year_opened", "notes", "name"), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        df = read_centres_csv(spark, scratch_dir, columns=["name", "notes", "year_opened"], line_breaks=line_breaks)
+        got = sorted((r["pos"], r["year_opened"], r["notes"], r["name"]) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, i, note or None, name or None) for i, note, name in rows]
+
+
 def test_parquet_tables_widen_narrower_numbers(spark, scratch_dir):
     # A census table whose positions were stored as 32-bit integers.
     cells = pa.table(
