@@ -44,6 +44,14 @@ def trim_white_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE_PATTERN, "")
 
 
+def name_key(c: Column) -> Column:
+    """A name as it is compared between sources: lower-cased, trimmed, every run
+    of white space (Unicode included) as one space. Accents matter. A name
+    without other characters gives NULL, which equals nothing."""
+    spaced = F.regexp_replace(c, f"[{WHITE_SPACE_CLASS}]+", " ")
+    return F.nullif(F.lower(F.trim(spaced)), F.lit(""))
+
+
 def mail_domain(c: Column) -> Column:
     """Domain label of an address token, by the revised rule.
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comarca import config as C
-from comarca.plans import census, directory, registry, reports, revisions
+from comarca.plans import census, directory, linkage, registry, reports, revisions
+from comarca.plans.checks import model_key_checks
 from comarca.plans.sql import run_statements
 from comarca.plans.model import build_model, report_inputs, report_inputs_from_model
 from comarca.sources import tables
@@ -86,6 +88,11 @@ def census_revision_effects_job(spark: SparkSession, tables_dir: str) -> DataFra
     return revisions.revision_effects(_cells(spark, tables_dir), tables.census_revisions(spark, tables_dir))
 
 
+def census_code_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tidy = census.census_tidy(_cells(spark, tables_dir))
+    return linkage.code_corrections(tidy, _registry(spark, tables_dir), _centres(spark, tables_dir))
+
+
 def age_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.age_profile(census.census_tidy(_cells(spark, tables_dir)))
 
@@ -155,6 +162,20 @@ def centre_mail_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory.centre_mail_quality(_centres(spark, tables_dir))
 
 
+def centre_department_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linkage.department_repair(census.census_tidy(_cells(spark, tables_dir)), _centres(spark, tables_dir))
+
+
+def centre_contact_list_job(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """The directory's mailing list. Pieces of mail cells that are no address are
+    written with their source and position to ``rejects_dir``, by default a fresh
+    folder under the session's shared checkpoint folder."""
+    pieces = directory.mail_pieces(_centres(spark, tables_dir))
+    rejects = pieces.where("NOT usable").select("source", "pos", F.col("mail").alias("piece"))
+    rejects.write.mode("errorifexists").parquet(rejects_dir or new_folder(spark, "mail-pieces-rejected"))
+    return directory.contact_list(pieces)
+
+
 # Registry -----------------------------------------------------------------
 
 
@@ -279,6 +300,19 @@ def centre_management_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.centre_management_mix(_inputs(spark, tables_dir), directory.management_counts(_centres(spark, tables_dir)))
 
 
+def centre_capacity_bands_job(spark: SparkSession, tables_dir: str, threshold: int = C.LARGE_CENTRE_SEATS) -> DataFrame:
+    return reports.centre_capacity_bands(_inputs(spark, tables_dir), directory.capacity_bands(_centres(spark, tables_dir), threshold))
+
+
+def large_centre_access_job(spark: SparkSession, tables_dir: str, threshold: int = C.LARGE_CENTRE_SEATS) -> DataFrame:
+    places = directory.centre_positions(_centres(spark, tables_dir))
+    return reports.large_centre_access(_inputs(spark, tables_dir), places, threshold)
+
+
+def centre_school_relation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.centre_school_relation(_totals(spark, tables_dir))
+
+
 def orphan_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     centres = _centres(spark, tables_dir)
     dims = reports.department_dim(_wide(spark, tables_dir), directory.province_dim(centres))
@@ -301,6 +335,13 @@ def build_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return manifest
 
 
+def model_key_checks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the model, then count the rows that break each key and reference."""
+    root = out_dir or new_folder(spark, "model")
+    run, _ = build_model(spark, _cells(spark, tables_dir), _registry(spark, tables_dir), _centres(spark, tables_dir), root)
+    return model_key_checks(read_snapshot(spark, root, run))
+
+
 def reports_from_deliveries(spark: SparkSession, directory_dir: str, registry_dir: str, census_dir: str) -> DataFrame:
     """The figures of the four department reports, straight from the files that
     the offices deliver under their original headers.

@@ -85,7 +85,7 @@ def census_tidy_limit(
     return take_prefix(tidy, ["source"], "pos", n, bucket_rows).drop("source", "pos")
 
 
-def _recoded(tidy: DataFrame, *keep: str) -> DataFrame:
+def recoded(tidy: DataFrame, *keep: str) -> DataFrame:
     """Capital districts merged into one department; two codes corrected;
     ``keep`` columns pass through."""
     capital = F.coalesce(F.col("department").contains(C.CAPITAL_DISTRICT_WORD), F.lit(False))
@@ -113,7 +113,7 @@ def band_partials(tidy: DataFrame, *keys: str) -> DataFrame:
     output, a few rows per department, meets the sort-based ``min`` of the
     name.
     """
-    rec = _recoded(tidy, *keys).withColumn("department", trim_white_space(F.col("department")))
+    rec = recoded(tidy, *keys).withColumn("department", trim_white_space(F.col("department")))
     aggs = []
     for _, band in C.AGE_BANDS:
         in_band = F.col("band") == band
@@ -141,7 +141,7 @@ def people_by_band(tidy: DataFrame, *keys: str) -> DataFrame:
     and one for the total, 0 where a band has no rows. Every number adds up
     over parts of the census."""
     sums = [F.sum(F.when(F.col("band") == band, F.col("people")).otherwise(0)).alias(label) for band, label in C.BAND_LABELS]
-    wide = _recoded(tidy, *keys).groupBy(*keys, "department_id").agg(*sums, F.coalesce(F.sum("people"), F.lit(0)).alias(C.TOTAL_LABEL))
+    wide = recoded(tidy, *keys).groupBy(*keys, "department_id").agg(*sums, F.coalesce(F.sum("people"), F.lit(0)).alias(C.TOTAL_LABEL))
     labels = [label for _, label in C.BAND_LABELS] + [C.TOTAL_LABEL]
     return wide.unpivot([*keys, "department_id"], labels, "band", "people")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comarca import config as C
 from comarca.functions.codes import floor_or_zero, province_short_name
-from comarca.functions.text import mail_domain, mail_domain_first_label, white_space_tokens
+from comarca.functions.text import WHITE_SPACE_CLASS, mail_domain, mail_domain_first_label, white_space_tokens
 from comarca.operators.ordered import row_id
 
 
@@ -200,3 +200,56 @@ def management_counts(centres: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("centres"), F.sum("capacity").cast("bigint").alias("seats")
     )
     return counts.withColumn("share", F.col("centres") / F.sum("centres").over(Window.partitionBy("department_id")))
+
+
+def mail_pieces(centres: DataFrame) -> DataFrame:
+    """The parts of each listing's mail cell that can be an address, each once:
+    cut at white space, commas and semicolons, lower-cased, without dots at the
+    end. ``usable`` tells whether a part is one: something before a single '@',
+    and two or more labels between dots after it."""
+    parts = F.regexp_extract_all("mail", F.lit(f"[^{WHITE_SPACE_CLASS},;]+"), 0)
+    pieces = F.array_distinct(F.transform(parts, lambda p: F.regexp_replace(F.lower(p), r"\.+\z", "")))
+    listed = centres.select("source", "pos", "department_id", "name", F.explode(pieces).alias("mail"))
+    return listed.where("mail != ''").withColumn("usable", F.col("mail").rlike(r"\A[^@]+@[^@.]+(\.[^@.]+)+\z"))
+
+
+def contact_list(pieces: DataFrame) -> DataFrame:
+    """Every usable address once: the listings that hold it, their distinct
+    departments and the name of the first of them by source and position.
+
+    Links are summed per address and department first, so an address shared by
+    very many centres reaches the second step as one row per department.
+    """
+    per_department = pieces.where("usable").groupBy("mail", "department_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.min(F.struct("source", "pos", "name")).alias("first")
+    )
+    return per_department.groupBy("mail").agg(
+        F.sum("listings").cast("bigint").alias("listings"),
+        F.count("department_id").alias("departments"),
+        F.min("first")["name"].alias("name"),
+    )
+
+
+def centre_positions(centres: DataFrame) -> DataFrame:
+    """Centres with a known position on the globe: department_id (0 if unknown),
+    capacity, latitude and longitude."""
+    # NaN is greater than any number, so the upper limits leave it out.
+    on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return centres.where(on_globe).select(
+        F.coalesce(F.col("department_id"), F.lit(0)).cast("bigint").alias("department_id"),
+        floor_or_zero(F.col("capacity")).alias("capacity"),
+        "latitude",
+        "longitude",
+    )
+
+
+def capacity_bands(centres: DataFrame, threshold: int = C.LARGE_CENTRE_SEATS) -> DataFrame:
+    """Centres per department (0 if unknown) whose capacity is unknown, up to
+    ``threshold`` seats, or above it."""
+    unknown = F.col("capacity").isNull() | F.isnan("capacity")
+    above = ~unknown & (F.floor("capacity") > threshold)
+    return centres.groupBy(F.coalesce(F.col("department_id"), F.lit(0)).cast("bigint").alias("department_id")).agg(
+        F.count(F.when(unknown, 1)).alias("unknown"),
+        F.count(F.when(~unknown & ~above, 1)).alias("up_to_threshold"),
+        F.count(F.when(above, 1)).alias("above_threshold"),
+    )

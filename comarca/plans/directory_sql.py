@@ -112,3 +112,14 @@ FROM (
 ) l
 GROUP BY 1
 """
+
+CONTACT_LIST_SQL = f"""
+WITH pieces AS (
+  SELECT DISTINCT source, pos, department_id, name, regexp_replace(lower(piece), '\\.+$', '') AS mail
+  FROM (SELECT source, pos, department_id, name, unnest(regexp_extract_all(mail, '[^{_WS},;]+')) AS piece FROM culture_centres) p
+)
+SELECT mail, count(*) AS listings, count(DISTINCT department_id) AS departments, first(name ORDER BY source, pos) AS name
+FROM pieces
+WHERE regexp_full_match(mail, '[^@]+@[^@.]+(\\.[^@.]+)+')
+GROUP BY mail
+"""

@@ -43,3 +43,51 @@ RUN_ALL_REPORTS_SQL = _counts(
         "per_capita_rates": ps.PER_CAPITA_RATES_SQL,
     }
 )
+
+_MODEL = {
+    "province_dim": ds.PROVINCE_DIM_SQL,
+    "department_dim": ps.DEPARTMENT_DIM_SQL,
+    "population_long": cs.POPULATION_LONG_SQL,
+    "centre_table": ds.CENTRE_TABLE_SQL,
+    "mail_dim": ds.MAIL_DIM_SQL,
+    "centre_mail_bridge": ds.CENTRE_MAIL_BRIDGE_SQL,
+    "level_lookup": "SELECT unnest([1, 2, 3]) AS level_id",
+    "school_table": rs.SCHOOL_TABLE_SQL,
+    "school_level_bridge": rs.SCHOOL_LEVEL_BRIDGE_SQL,
+}
+
+
+def _key(table: str, *columns: str) -> str:
+    listed = ", ".join(columns)
+    broken = " OR ".join([f"{c} IS NULL" for c in columns] + ["n > 1"])
+    return f"""
+SELECT '{table}' AS name, '{listed}' AS checked, 'key' AS kind, CAST(coalesce(sum(n) FILTER (WHERE {broken}), 0) AS BIGINT) AS violations
+FROM (SELECT {listed}, count(*) AS n FROM {table}_t GROUP BY ALL) k"""
+
+
+def _reference(table: str, column: str, target: str) -> str:
+    return f"""
+SELECT '{table}', '{column}', 'reference', count(*) FROM {table}_t t
+WHERE NOT EXISTS (SELECT 1 FROM {target}_t o WHERE o.{column} = t.{column})"""
+
+
+MODEL_KEY_CHECKS_SQL = "WITH " + ", ".join(f"{name}_t AS MATERIALIZED ({sql})" for name, sql in _MODEL.items()) + "\nUNION ALL".join(
+    [
+        _key("province_dim", "province_id"),
+        _key("department_dim", "department_id"),
+        _key("population_long", "department_id", "band"),
+        _key("centre_table", "centre_id"),
+        _key("mail_dim", "mail"),
+        _key("level_lookup", "level_id"),
+        _key("school_table", "school_id"),
+        _key("school_level_bridge", "school_id", "level_id"),
+        _reference("department_dim", "province_id", "province_dim"),
+        _reference("population_long", "department_id", "department_dim"),
+        _reference("centre_table", "department_id", "department_dim"),
+        _reference("school_table", "department_id", "department_dim"),
+        _reference("centre_mail_bridge", "centre_id", "centre_table"),
+        _reference("centre_mail_bridge", "mail", "mail_dim"),
+        _reference("school_level_bridge", "school_id", "school_table"),
+        _reference("school_level_bridge", "level_id", "level_lookup"),
+    ]
+)

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca import config as C
 from comarca.functions.codes import rate_per_thousand
 from comarca.functions.text import mail_domain, mail_domain_first_label
+from comarca.operators.nearest import nearest_km
 from comarca.operators.stats import box_outliers, box_summary, group_mode, linear_trend, with_fitted_line
 
 
@@ -355,3 +356,51 @@ def centre_management_mix(inp: ReportInputs, management: DataFrame) -> DataFrame
     return departments(inp).join(management, "department_id", "inner").select(
         "province", "department", "department_id", "management", "centres", "seats", "share"
     )
+
+
+def centre_capacity_bands(inp: ReportInputs, bands: DataFrame) -> DataFrame:
+    """Centres by seat band for every report department, 0 where it has none."""
+    return departments(inp).join(bands, "department_id", "left").select(
+        "province", "department", "department_id", _zero("unknown"), _zero("up_to_threshold"), _zero("above_threshold")
+    )
+
+
+def large_centre_access(inp: ReportInputs, places: DataFrame, threshold: int = C.LARGE_CENTRE_SEATS) -> DataFrame:
+    """Per report department, its centres with a known position and how far the
+    nearest large centre is from them, on average and at most.
+
+    Places are counted per department and position first, and each position is
+    searched for once.
+    """
+    per_position = places.groupBy("department_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    distances = nearest_km(places, places.where(F.col("capacity") > threshold))
+    access = per_position.join(distances, ["latitude", "longitude"], "left").groupBy("department_id").agg(
+        F.sum("n").alias("places"), (F.sum(F.col("n") * F.col("km")) / F.sum("n")).alias("mean_km"), F.max("km").alias("max_km")
+    )
+    return departments(inp).join(access, "department_id", "left").select(
+        "province", "department", "department_id", _zero("places"), "mean_km", "max_km"
+    )
+
+
+def centre_school_relation(totals: DataFrame) -> DataFrame:
+    """Whether departments with more schools per inhabitant have more centres
+    too: linear and rank correlation of the two rates, per province and, under
+    a NULL province, for the country.
+
+    Equal rates share the mean of their ranks. A group in which either rate has
+    one value only has no correlation. There is a row for each department, so
+    the country's ranks are a small window.
+    """
+    schools, centres = (rate_per_thousand(F.col(c), F.col("pop_total")) for c in ("schools", "centres"))
+    rates = totals.where((F.col("centres") > 0) & (F.col("pop_total") > 0)).select("province", schools.alias("a"), centres.alias("b"))
+    grouped = rates.select(F.explode(F.array(F.col("province"), F.lit(None))).alias("province"), "a", "b")
+    ranks = {}
+    for c in ("a", "b"):
+        ties = F.count(F.lit(1)).over(Window.partitionBy("province", c))
+        ranks[f"rank_{c}"] = F.rank().over(Window.partitionBy("province").orderBy(c)) + (ties - 1) / 2
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return grouped.withColumns(ranks).groupBy("province").agg(
+        F.count(F.lit(1)).alias("departments"),
+        F.when(varied, F.round(F.corr("a", "b"), 6)).alias("correlation"),
+        F.when(varied, F.round(F.corr("rank_a", "rank_b"), 6)).alias("rank_correlation"),
+    )

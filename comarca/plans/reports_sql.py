@@ -219,3 +219,50 @@ SELECT d.province, d.department, d.department_id, m.management, m.centres, m.sea
        m.centres / sum(m.centres) OVER (PARTITION BY m.department_id) AS share
 FROM deps d JOIN mg m ON m.department_id = d.department_id
 """
+
+CENTRE_CAPACITY_BANDS_SQL = _BASE + """
+, known AS (
+  SELECT coalesce(department_id, 0) AS department_id, CASE WHEN NOT isnan(capacity) THEN floor(capacity) END AS seats
+  FROM culture_centres)
+SELECT d.province, d.department, d.department_id,
+       count(k.department_id) FILTER (WHERE seats IS NULL) AS unknown,
+       count(*) FILTER (WHERE seats <= 100) AS up_to_threshold,
+       count(*) FILTER (WHERE seats > 100) AS above_threshold
+FROM deps d LEFT JOIN known k ON k.department_id = d.department_id
+GROUP BY ALL
+"""
+
+# Every place with every large centre, by the haversine formula.
+LARGE_CENTRE_ACCESS_SQL = _BASE + """
+, places AS (
+  SELECT CAST(coalesce(department_id, 0) AS BIGINT) AS department_id, radians(latitude) AS lat, radians(longitude) AS lon,
+         capacity IS NOT NULL AND NOT isnan(capacity) AND floor(capacity) > 100 AS large
+  FROM culture_centres
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+spots AS (SELECT DISTINCT lat, lon FROM places),
+nearest AS (
+  SELECT s.lat, s.lon, min(12742 * asin(sqrt(least(1, pow(sin((l.lat - s.lat) / 2), 2)
+                           + cos(s.lat) * cos(l.lat) * pow(sin((l.lon - s.lon) / 2), 2))))) AS km
+  FROM spots s, (SELECT DISTINCT lat, lon FROM places WHERE large) l
+  GROUP BY s.lat, s.lon)
+SELECT d.province, d.department, d.department_id, count(p.lat) AS places, avg(n.km) AS mean_km, max(n.km) AS max_km
+FROM deps d
+LEFT JOIN places p ON p.department_id = d.department_id
+LEFT JOIN nearest n ON n.lat = p.lat AND n.lon = p.lon
+GROUP BY d.province, d.department, d.department_id, d.pop_total
+"""
+
+CENTRE_SCHOOL_RELATION_SQL = _BASE + """
+, rates AS (
+  SELECT province, 1000.0::DOUBLE * schools / pop_total AS a, 1000.0::DOUBLE * centres / pop_total AS b
+  FROM r3 WHERE centres > 0 AND pop_total > 0),
+grouped AS (SELECT * FROM rates UNION ALL SELECT NULL, a, b FROM rates),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY province ORDER BY a) + (count(*) OVER (PARTITION BY province, a) - 1) / 2.0 AS ra,
+            rank() OVER (PARTITION BY province ORDER BY b) + (count(*) OVER (PARTITION BY province, b) - 1) / 2.0 AS rb
+  FROM grouped)
+SELECT province, count(*) AS departments,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN round(corr(a, b), 6) END AS correlation,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN round(corr(ra::DOUBLE, rb::DOUBLE), 6) END AS rank_correlation
+FROM ranked GROUP BY province
+"""

@@ -16,6 +16,8 @@ from comarca.plans.model import report_inputs
 from comarca.sources import tables
 from comarca.plans import census_sql as cs
 from comarca.plans import directory_sql as ds
+from comarca.plans import linkage_sql as ls
+from comarca.plans import model_sql as ms
 from comarca.plans import registry_sql as rs
 from comarca.plans import reports_sql as ps
 
@@ -57,6 +59,13 @@ CENSUS = {
     "registry_sector_mix": (jobs.registry_sector_mix_job, ps.REGISTRY_SECTOR_MIX_SQL),
     "centre_management_mix": (jobs.centre_management_mix_job, ps.CENTRE_MANAGEMENT_MIX_SQL),
     "report_csv_export": (jobs.report_csv_export_job, ps.REPORT_CSV_EXPORT_SQL),
+    "census_revision_effects": (jobs.census_revision_effects_job, cs.REVISION_EFFECTS_SQL),
+    "census_code_corrections": (jobs.census_code_corrections_job, ls.CODE_CORRECTIONS_SQL),
+    "centre_department_repair": (jobs.centre_department_repair_job, ls.DEPARTMENT_REPAIR_SQL),
+    "centre_capacity_bands": (jobs.centre_capacity_bands_job, ps.CENTRE_CAPACITY_BANDS_SQL),
+    "large_centre_access": (jobs.large_centre_access_job, ps.LARGE_CENTRE_ACCESS_SQL),
+    "centre_school_relation": (jobs.centre_school_relation_job, ps.CENTRE_SCHOOL_RELATION_SQL),
+    "model_key_checks": (jobs.model_key_checks_job, ms.MODEL_KEY_CHECKS_SQL),
 }
 
 WITHOUT_CENSUS_ROWS = {
@@ -73,6 +82,7 @@ WITHOUT_CENSUS_ROWS = {
     "domain_link_counts": (jobs.domain_link_counts_job, ds.DOMAIN_LINK_COUNTS_SQL),
     "centre_repeat_listings": (jobs.centre_repeat_listings_job, ds.CENTRE_REPEAT_LISTINGS_SQL),
     "centre_seats_by_department": (jobs.centre_seats_by_department_job, ds.CENTRE_SEATS_BY_DEPARTMENT_SQL),
+    "centre_contact_list": (jobs.centre_contact_list_job, ds.CONTACT_LIST_SQL),
     "centre_mail_quality": (jobs.centre_mail_quality_job, ds.CENTRE_MAIL_QUALITY_SQL),
     "school_table": (jobs.school_table_job, rs.SCHOOL_TABLE_SQL),
     "school_table_flags": (jobs.school_table_flags_job, rs.SCHOOL_TABLE_FLAGS_SQL),
@@ -115,6 +125,7 @@ REPORTS_OVER_ODD_LISTINGS = {
     "report_large_centres": (reports.report_large_centres, ps.REPORT_LARGE_CENTRES_SQL),
     "report_department_totals": (reports.report_department_totals, ps.REPORT_DEPARTMENT_TOTALS_SQL),
     "report_mail_domain": (reports.report_mail_domain, ps.REPORT_MAIL_DOMAIN_SQL),
+    "department_figures": (reports.department_figures, ps.DEPARTMENT_FIGURES_SQL),
 }
 
 
