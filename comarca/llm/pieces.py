@@ -204,7 +204,7 @@ def best_cuts(data: np.ndarray, start: np.ndarray, vocabulary: Vocabulary) -> tu
     _best(to, from_, scores, -inside, after)
 
     spare = np.ones(len(ids), bool)
-    word, at, taken = np.arange(len(size)), last, []
+    word, at, taken = np.arange(len(size)), last, [(last[:0], last[:0])]
     while len(word):
         word, at = word[at > first[word]], at[at > first[word]]
         edge = via[at]
@@ -233,8 +233,10 @@ def best_changes(losses: list[tuple[float, int, int]], n: int) -> list[tuple[flo
     return ways
 
 
-def _cuts(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_cuts(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``best_cuts`` of a column of distinct words; very long ones are cut one by one."""
+    if not len(words):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
     at = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
     size = np.diff(at)
     short = np.flatnonzero(size <= LONGEST)
@@ -258,7 +260,7 @@ def _cuts(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarr
 def _encode(sent, n: int) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = sent.value
-        for batch in slices(batches, most=2 << 20):
+        for batch in slices(batches):
             data, at = text_bytes(batch.column("text"))
             begins = data == 32
             begins[1:] &= data[:-1] != 32
@@ -267,7 +269,7 @@ def _encode(sent, n: int) -> Callable:
             ends = pa.py_buffer(np.append(begins, len(data)).astype(np.int64))
             distinct = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, ends, pa.py_buffer(data)]).dictionary_encode()
             place, first = distinct.indices.to_numpy(), np.searchsorted(begins, at)
-            flat, sizes, scores, losses = _cuts(distinct.dictionary, vocabulary)
+            flat, sizes, scores, losses = word_cuts(distinct.dictionary, vocabulary)
             count = sizes[place]
             ids = flat[ragged((np.cumsum(sizes) - sizes)[place], count)]
             ends = np.append(0, np.cumsum(count))[first]
