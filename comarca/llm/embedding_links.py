@@ -260,31 +260,42 @@ def recall(truth: dict[int, int], got: dict[int, int]) -> float:
 def link_embeddings(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept), a row for each of ``vectors``.
 
-    Two vectors link with a cosine of ``least`` or more; ``component_id`` is the
-    smallest id reachable over links, itself included, and ``kept`` says whether
-    it is the vector's own. Vectors that are null, empty or zero, hold null or
-    non-finite components, or have another length than most link with nothing.
-    Repeated ids each get a row. Other columns are ignored.
+    Two vectors of the same length link with a cosine of ``least`` or more;
+    ``component_id`` is the smallest id reachable over links, itself included, and
+    ``kept`` says whether it is the vector's own. Each length is searched on its own.
+    Vectors that are null, empty or zero, or hold null or non-finite components link
+    with nothing. Repeated ids each get a row. Other columns are ignored.
     """
-    spark = vectors.sparkSession
     given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("embedding"))
     fit = F.expr("exists(embedding, v -> v != 0) and forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('inf'))")
     given = given.withColumn("fit", F.coalesce(fit & F.col("id").isNotNull(), F.lit(False)))
-    size = given.where("fit").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    fits = F.col("fit") & (F.size("embedding") == (size.size if size else 0))
-    keys = [F.when(fits, F.xxhash64(F.lit(k), "embedding")).alias(f"k{k}") for k in (1, 2)]
+    keys = [F.when(F.col("fit"), F.xxhash64(F.lit(k), "embedding")).alias(f"k{k}") for k in (1, 2)]
     keyed = stored(given.select("id", *keys), "vector-keys")
     classes = keyed.where("k1 is not null").groupBy("k1", "k2").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
-    rows = given.where(fits).select("id", "embedding", *keys).join(classes, ["id", "k1", "k2"]).dropDuplicates(["id"])
-    rows = stored(rows.select("id", "copies", "embedding"), "vectors")
+    rows = given.where("fit").select("id", "embedding", *keys).join(classes, ["id", "k1", "k2"]).dropDuplicates(["id"])
+    rows = stored(rows.select("id", "copies", "embedding", F.size("embedding").alias("size")), "vectors")
 
-    total, overlap = rows.count(), 4
+    found = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for size, total in sorted(map(tuple, rows.groupBy("size").count().collect())):
+        found = found.union(_links(rows.where(F.col("size") == size).drop("size"), size, total, least))
+    counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
+    parts = connected_components(found.where("b is not null").select("a", "b"))
+    classes = classes.join(counts.withColumnRenamed("a", "id"), "id", "left").join(parts, "id", "left")
+    classes = classes.select("k1", "k2", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("component", "id").alias("component"))
+    out = keyed.join(classes, ["k1", "k2"], "left").withColumn("component", F.coalesce("component", "id"))
+    return out.select(F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"), F.col("component").alias("component_id"), F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def _links(rows: DataFrame, size: int, total: int, least: float) -> DataFrame:
+    """Links between the ``total`` vectors of one length, searched in more and more
+    cells until the audited ones have their links. A null ``b`` has the number of
+    links of ``a``."""
+    spark, overlap = rows.sparkSession, 4
     picked = lambda n, seed, col="id": F.pmod(F.xxhash64(F.lit(seed), col), F.lit(max(1, total // n))) == 0
     sample = lambda n, seed: rows.where(picked(n, seed)).orderBy("id").select("id", "embedding").toArrow()
-    if total:
-        centres = unit_rows(sample(-(-total // CELL), 1).column("embedding")) if total > CELL else np.ones((1, size.size))
-    if not total or not len(centres):
-        centres = np.ones((1, size.size if size else 1))
+    centres = unit_rows(sample(-(-total // CELL), 1).column("embedding")) if total > CELL else np.ones((1, size))
+    if not len(centres):
+        centres = np.ones((1, size))
     truth: dict[int, int] = {}
     for audited in (AUDIT, LARGE_AUDIT) if overlap < len(centres) else ():
         audit = sample(audited, 2)
@@ -294,20 +305,13 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
             break
     while True:
         found = stored(_search_cells(rows, centres.astype(np.float32), overlap, least), "vector-links")
+        if overlap >= len(centres):
+            return found
         counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
-        if not total or overlap >= len(centres):
-            break
-        got = {r.a: r.n for r in counts.where(picked(audited, 2, "a")).collect()}
-        if recall(truth, got) >= RECALL:
-            break
+        if recall(truth, {r.a: r.n for r in counts.where(picked(audited, 2, "a")).collect()}) >= RECALL:
+            return found
         overlap *= 2
 
-    parts = connected_components(found.where("b is not null").select("a", "b"))
-    classes = classes.join(counts.withColumnRenamed("a", "id"), "id", "left").join(parts, "id", "left")
-    classes = classes.select("k1", "k2", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("component", "id").alias("component"))
-    out = keyed.join(classes, ["k1", "k2"], "left").withColumn("component", F.coalesce("component", "id"))
-    return out.select(F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"), F.col("component").alias("component_id"), F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
-
 
 def _search_cells(rows: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
     """Deal vectors to the cells of their nearest centres and search each cell."""
