@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.config import ORDER_BUCKET_ROWS
-from comarca.sources.workspace import new_folder
 
 _BUCKET = "_order_bucket"
 
@@ -142,8 +141,8 @@ def row_id(
     earlier buckets, a distributed prefix sum over one row per bucket.
     Bucket sizes are counted apart: partial counts shuffle about one row for
     each bucket and task. The count only needs the key and position columns,
-    so Spark prunes its copy of the input to those; an input whose plan is expensive should be written first (as
-    ``take_prefix`` does).
+    so Spark prunes its copy of the input to those; an input whose plan is
+    expensive should be written first.
     Rows sharing a position must be identical copies.
     """
     marked = _with_bucket(df, order, bucket_rows)
@@ -169,16 +168,15 @@ def take_prefix(
 ) -> DataFrame:
     """The first ``n`` rows in the total order (``by``, then ``order``).
 
-    Built on ``row_id``, so a large ``n`` never gathers rows in one task the
-    way ``orderBy().limit(n)`` does. Counting and numbering both read
-    ``df``; when the session names a shared checkpoint folder, ``df`` is
-    written there once as Parquet and read back, so an expensive input plan
-    (such as the census labelling) runs once, the count reads only the
-    position columns, and a lost executor recovers from the written rows.
+    A large ``n`` never gathers rows in one task the way ``orderBy().limit(n)``
+    does. The rows of every bucket are counted first; only buckets that begin
+    before the cut are shuffled and numbered, and nothing is written.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        path = new_folder(spark, "prefix-input")
-        df.write.mode("errorifexists").parquet(path)
-        df = spark.read.parquet(path)
-    return row_id(df, by, order, "_prefix_id", bucket_rows).filter(F.col("_prefix_id") < n).drop("_prefix_id")
+    marked = _with_bucket(df, order, bucket_rows)
+    keys = [*by, _BUCKET]
+    counts = marked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    begun = _prefix_offsets(counts, keys, parts).where(F.col("_offset") < n)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    kept = marked.join(begun, keys).withColumn("_rank", rank).where(F.col("_offset") + F.col("_rank") <= n)
+    return kept.drop(_BUCKET, "_rank", "_offset")
