@@ -178,16 +178,15 @@ def _lattice(data: np.ndarray, start: np.ndarray, size: np.ndarray, vocabulary:
 def _best(from_: np.ndarray, to: np.ndarray, scores: np.ndarray, step: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Fill in the best score of every place ``to``, step by step, from places that are
     ``known`` by then. Returns the piece by which each is reached, the first of equals."""
-    order = np.argsort(step * len(known) + to, kind="stable")
+    step = step.astype(np.uint8)
+    order = np.argsort(step, kind="stable")
     via = np.full(len(known), -1)
-    for edges in np.split(order, np.flatnonzero(np.diff(step[order])) + 1):
-        if len(edges):
-            total = known[from_[edges]] + scores[edges]
-            first = np.flatnonzero(np.append(True, np.diff(to[edges]) != 0))
-            most = np.maximum.reduceat(total, first)
-            known[to[edges[first]]] = most
-            hit = np.flatnonzero(total == np.repeat(most, np.diff(np.append(first, len(edges)))))[::-1]
-            via[to[edges[hit]]] = edges[hit]
+    for edges in np.split(order, np.cumsum(np.bincount(step))[:-1]) if len(order) else ():
+        ends = to[edges]
+        total = known[from_[edges]] + scores[edges]
+        np.maximum.at(known, ends, total)
+        hit = np.flatnonzero(total == known[ends])[::-1]
+        via[ends[hit]] = edges[hit]
     return via
 
 
@@ -201,7 +200,7 @@ def best_cuts(data: np.ndarray, start: np.ndarray, vocabulary: Vocabulary) -> tu
     before, after = np.full(len(data) + len(size), -np.inf), np.full(len(data) + len(size), -np.inf)
     before[first] = after[last] = 0
     via = _best(from_, to, scores, until, before)
-    _best(to, from_, scores, -inside, after)
+    _best(to, from_, scores, LONGEST - inside, after)
 
     spare = np.ones(len(ids), bool)
     word, at, taken = np.arange(len(size)), last, [(last[:0], last[:0])]
