@@ -8,12 +8,14 @@ that begins alike in both places, for runs of 20 words.
 
 Runs are compared for equality. For lines and stretches, MinHash signatures of their
 word shingles are cut into bands; those that share a band are compared by their exact
-Jaccard similarity, and components of the links say which are one passage. With 20
-bands of 4 hashes, a pair at a similarity of 0.75 shares a band in 99.95 of 100 cases.
-
-Equal ones are one class, so a passage that very many texts hold costs a row
-for each. All classes of a band are compared with each other, in blocks of bounded
-size of which every two meet in one place, and bands with the same classes are
+Jaccard similarity, and components of the links say which are one passage. With 10
+bands of 2 hashes, a pair at a similarity of 0.75 shares a band in 99.97 of 100 cases.
+
+A 64-bit key names equal passages, so that places, bands and texts move only for
+keys that need them: bands are dealt out once with nothing but keys, places once, and
+texts only for passages that share a band. Tasks give the bands of a passage that they
+meet again only once. All passages of a band are compared with each other, in blocks of
+bounded size of which every two meet in one place, and bands with the same passages are
 compared once. Only links that join what all links would are returned.
 """
 
@@ -23,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.components import connected_components
@@ -33,10 +35,9 @@ from comarca.llm.words import (
     U,
     Words,
     find_words,
-    list_column,
     mix,
     ragged,
-    set_keys,
+    run_sums,
     shingle_sets,
     slices,
     text_bytes,
@@ -44,7 +45,7 @@ from comarca.llm.words import (
     words_of,
 )
 
-BANDS, ROWS = 20, 4
+BANDS, ROWS = 10, 2
 #: Words that a paragraph must have; shorter ones are headings, greetings and the like.
 LEAST_WORDS = 20
 #: Words of which one begins a run, words on either side of a cut that are no cut,
@@ -53,6 +54,8 @@ RUN_STEP, CUT_REACH, CHOICE = 16, 20, 3
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=U)) | U(1)
 #: Paragraphs in a block, of which two meet in one place, and in a task's group.
 BLOCK, _PACKET = 2048, 4096
+#: Keys of passages that a task remembers, so as to give their bands once.
+_REMEMBERED = 1 << 18
 
 
 def chosen_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -75,44 +78,69 @@ def chosen_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return runs[runs >= 0], cuts[cuts >= 0]
 
 
-def _passages(least: int, size: int) -> Callable:
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _long_passages(words: Words, breaks: np.ndarray, cuts: np.ndarray, least: int, size: int) -> Iterator[tuple]:
+    """For lines, then stretches of ``least`` or more words: their kind, first words,
+    numbers of words, keys, shingles and where each one's shingles start."""
+    for kind, inner in enumerate((np.searchsorted(words.start, breaks), cuts)):
+        first = np.unique(np.concatenate([words.first, inner]))
+        n = np.diff(first)
+        long = n >= least
+        values, ends = shingle_sets(words._replace(first=first), size)
+        values = values[np.repeat(long, np.diff(ends))]
+        ends = np.concatenate([[0], np.cumsum(np.diff(ends)[long])])
+        # lines meet lines only, as a stretch is often like the line that it stands in
+        keys = run_sums(mix(values + U(kind << 8)), ends)
+        yield kind, first[:-1][long], n[long], keys, values, ends
+
+
+def _bands(least: int, size: int) -> Callable:
+    """The bands of each line and stretch with its key."""
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches):
             data, at = text_bytes(batch.column("text"))
             words = find_words(data, at, SPACE)
-            breaks = np.flatnonzero(data == 10)
-            runs, cuts = chosen_words(words)
-
-            def rows(begin: np.ndarray, n: np.ndarray, *rest: pa.Array) -> pa.RecordBatch:
-                text = np.searchsorted(words.first, begin, "right") - 1
-                line = np.searchsorted(breaks, words.start[begin]) - np.searchsorted(breaks, at[text])
-                ids = [batch.column(c).take(pa.array(text)) for c in ("id", "mark")]
-                columns = [*ids, pa.array(line), pa.array(begin - words.first[text]), pa.array(n), *rest]
-                return pa.record_batch(columns, ["id", "mark", "line", "word", "n_words", "k1", "k2", "bands"])
-
-            for kind, inner in enumerate((np.searchsorted(words.start, breaks), cuts)):
-                first = np.unique(np.concatenate([words.first, inner]))
-                n = np.diff(first)
-                long = n >= least
-                values, ends = shingle_sets(words._replace(first=first), size)
-                values = values[np.repeat(long, np.diff(ends))]
-                ends = np.concatenate([[0], np.cumsum(np.diff(ends)[long])])
-                # lines meet lines only, as a stretch is often like the line that it stands in
-                bands = np.full((len(ends) - 1, BANDS), kind << 8, U)
+            for kind, _, _, keys, values, ends in _long_passages(words, np.flatnonzero(data == 10), chosen_words(words)[1], least, size):
+                out = np.full((len(keys), BANDS), kind << 8, U)
                 for k, factor in enumerate(_FACTORS if len(values) else []):
                     least_hash = np.minimum.reduceat(reorder(values, factor), ends[:-1])
-                    bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least_hash + U(k // ROWS))
-                listed = list_column(bands.reshape(-1), np.arange(len(bands) + 1) * BANDS)
-                yield rows(first[:-1][long], n[long], *set_keys(values + U(kind << 8), ends), listed)
+                    out[:, k // ROWS] = mix(out[:, k // ROWS] + least_hash + U(k // ROWS))
+                keys, rows = np.unique(keys, return_index=True)
+                new = np.array([k not in seen for k in keys.tolist()], bool)
+                if len(seen) > _REMEMBERED:
+                    seen.clear()
+                seen.update(keys[new].tolist())
+                columns = [out[rows[new]].reshape(-1), np.repeat(keys[new], BANDS)]
+                yield pa.record_batch([pa.array(c.view(np.int64)) for c in columns], ["band", "pid"])
+
+    return bands
+
 
+def _places(least: int, size: int) -> Callable:
+    """Where each line, stretch and run stands; ``at`` has its line and first word."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, at = text_bytes(batch.column("text"))
+            words = find_words(data, at, SPACE)
+            breaks = np.flatnonzero(data == 10)
+            runs, cuts = chosen_words(words)
             runs = runs[runs + least <= words.first[np.searchsorted(words.first, runs, "right")]]
-            keys = np.zeros((2, len(runs)), U)
+            run_keys = np.zeros(len(runs), U)
             for k in range(least):
-                keys = mix(keys * np.array([[3], [5]], U) + words.hash[runs + k])
-            none = pa.nulls(len(runs), pa.list_(pa.int64()))
-            yield rows(runs, np.full(len(runs), least), *(pa.array(k.view(np.int64)) for k in keys), none)
+                run_keys = mix(run_keys * U(3) + words.hash[runs + k])
+            found = [(begin, n, keys) for _, begin, n, keys, _, _ in _long_passages(words, breaks, cuts, least, size)]
+            found.append((runs, np.full(len(runs), least), run_keys))
+            begin, n, keys = (np.concatenate(c) for c in zip(*found, strict=True))
+            text = np.searchsorted(words.first, begin, "right") - 1
+            line = np.searchsorted(breaks, words.start[begin]) - np.searchsorted(breaks, at[text])
+            ids = [batch.column(c).take(pa.array(text)) for c in ("id", "mark")]
+            place = (line << 32) + begin - words.first[text]
+            columns = [pa.array(keys.view(np.int64)), *ids, pa.array(place), pa.array(n.astype(np.int32))]
+            yield pa.record_batch(columns, ["pid", "id", "mark", "at", "n_words"])
 
-    return passages
+    return places
 
 
 def reorder(values: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -121,19 +149,15 @@ def reorder(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     return values ^ (values >> U(31))
 
 
-def _shingles(size: int) -> Callable:
-    """The shingles of the wanted passages of each text, a row for each."""
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, wanted = words_of(batch.column("text"), SPACE), batch.column("wanted")
-            pid, word, n = wanted.flatten().to_numpy().reshape(-1, 3).T
-            text = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy() // 3)
-            hashes = words.hash[ragged(words.first[text] + word, n)]
-            values, at = shingle_sets(words._replace(first=np.concatenate([[0], np.cumsum(n)]), hash=hashes), size)
-            yield pa.record_batch([pa.array(pid), list_column(values, at)], ["pid", "shingles"])
-
-    return shingles
+def _wanted_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted passages of each text, a row for each."""
+    for batch in slices(batches):
+        data, at = text_bytes(batch.column("text"))
+        words, wanted = find_words(data, at, SPACE), batch.column("wanted")
+        pid, word, n = wanted.flatten().to_numpy().reshape(-1, 3).T
+        first = np.repeat(words.first[:-1], wanted.value_lengths().to_numpy() // 3) + word
+        spans = zip(words.start[first].tolist(), words.end[first + n - 1].tolist(), strict=True)
+        yield pa.record_batch([pa.array(pid), pa.array([data[a:b].tobytes() for a, b in spans], pa.binary())], ["pid", "passage"])
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -164,14 +188,12 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int,
                 tokens, owner, held = tokens[left[owner]], owner[left[owner]], count
 
 
-def _verify(percent: int) -> Callable:
+def _verify(percent: int, size: int) -> Callable:
     """Links between the paragraphs that meet in one place."""
 
     def links(table: pa.Table) -> pa.Table:
         pid, place = table.column("pid").to_numpy(), table.column("place").to_numpy()
-        shingles = table.column("shingles").combine_chunks()
-        values = shingles.flatten().to_numpy().view(U)
-        at = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
+        values, at = shingle_sets(words_of(table.column("passage").cast(pa.string()), SPACE), size)
         order = np.argsort(place, kind="stable")
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
@@ -186,9 +208,10 @@ def _verify(percent: int) -> Callable:
 def _meetings(bands: DataFrame, block: int) -> DataFrame:
     """(place, pid): where the paragraphs of each band meet. A band of more than
     ``block`` is cut into blocks, and every two of these have a place."""
+    same = Window.partitionBy("band")
+    shared = bands.withColumn("other", F.min("pid").over(same) != F.max("pid").over(same)).where("other")
+    bands = stored(shared.select("band", "pid").distinct(), "passage-bands")
     names = [F.bit_xor(F.xxhash64(F.lit(k), "pid")).alias(f"s{k}") for k in (1, 2)]
-    shared = bands.groupBy("band").agg(F.count("pid").alias("n")).where("n > 1").select("band")
-    bands = stored(bands.join(shared, "band"), "passage-bands")
     sizes = bands.groupBy("band").agg(F.count("pid").alias("n"), *names).groupBy("n", "s1", "s2").agg(F.min("band").alias("band"))
     # blocks differ in size, so they are planned a little smaller
     blocks = sizes.select("band", F.when(F.col("n") <= block, 1).otherwise(F.ceil(F.col("n") * 1.1 / block)).cast("int").alias("blocks"))
@@ -211,26 +234,27 @@ def repeated_passages(
     hash of the text, tells different texts of one id apart. Other columns are
     ignored.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    place, keys = ["id", "mark", "line", "word", "n_words"], ["k1", "k2"]
-    found = docs.mapInArrow(_passages(least_words, size), "id long, mark long, line long, word long, n_words long, k1 long, k2 long, bands array<long>")
-    found = stored(found.withColumn("pid", F.monotonically_increasing_id()), "passages-found")
-    runs, found = found.where("bands is null"), found.where("bands is not null")
-    classes = stored(found.groupBy(*keys).agg(F.min("pid").alias("pid")), "passage-classes")
-    bands = found.join(classes, ["pid", *keys]).select("pid", F.explode("bands").alias("band"))
-    met = stored(_meetings(bands, BLOCK), "passage-meetings")
-
-    wanted = found.join(met.select("pid").distinct(), "pid").groupBy("id", "mark")
-    wanted = wanted.agg(F.flatten(F.collect_list(F.array("pid", "word", "n_words"))).alias("wanted"))
-    shingles = docs.where("text is not null").join(wanted, ["id", "mark"]).select("wanted", "text").mapInArrow(_shingles(size), "pid long, shingles array<long>")
+    text = F.col(text_col).cast("string")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text).alias("mark"), text.alias("text")).where("id is not null and text is not null")
+    met = stored(_meetings(docs.select("text").mapInArrow(_bands(least_words, size), "band long, pid long"), BLOCK), "passage-meetings")
+
+    places = docs.mapInArrow(_places(least_words, size), "pid long, id long, mark int, at long, n_words int")
+    places = places.join(met.select("pid", F.lit(True).alias("met")).distinct(), "pid", "left")
+    places = places.withColumn("again", F.count("id").over(Window.partitionBy("pid")) > 1).where("again or met")
+    places = stored(places.drop("again"), "passage-places")
+
+    word = F.col("at").bitwiseAND(0x7FFFFFFF)
+    wanted = places.where("met").groupBy("pid").agg(F.min(F.struct("id", "mark", word.alias("word"), "n_words")).alias("p")).select("pid", "p.*")
+    wanted = wanted.groupBy("id", "mark").agg(F.flatten(F.collect_list(F.array("pid", "word", "n_words"))).alias("wanted"))
+    texts = docs.join(wanted, ["id", "mark"]).select("wanted", "text").mapInArrow(_wanted_texts, "pid long, passage binary")
     packets = F.pmod(F.xxhash64("place"), F.lit(1 + met.count() // _PACKET))
-    links = met.join(shingles.dropDuplicates(["pid"]), "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(percent), "a long, b long")
+    links = met.join(texts.dropDuplicates(["pid"]), "pid").groupBy(packets.alias("packet")).applyInArrow(_verify(percent, size), "a long, b long")
 
-    parts = connected_components(links).withColumnRenamed("id", "pid")
-    classes = classes.join(parts, "pid", "left").select(*keys, F.coalesce("component", "pid").alias("passage"))
-    again = runs.groupBy(*keys).agg(F.min("pid").alias("passage"), F.count("pid").alias("n")).where("n > 1").drop("n")
-    placed = found.join(classes, keys).select(*place, "passage").union(runs.join(again, keys).select(*place, "passage"))
-    placed = stored(placed.distinct(), "passages")
+    parts = connected_components(links).toDF("pid", "component")
+    linked = places.where("met").join(parts, "pid", "left").withColumn("passage", F.coalesce("component", "pid"))
+    place = ["id", "mark", "at", "n_words", "passage"]
+    placed = linked.select(place).union(places.where("met is null").withColumn("passage", F.col("pid")).select(place)).distinct()
+    placed = placed.select("id", word.alias("word"), "mark", F.shiftright("at", 32).alias("line"), "n_words", "passage")
     first = placed.groupBy("passage").agg(F.min(F.struct("id", "word", "mark", "line")).alias("first"), F.count("id").alias("places")).where("places > 1")
     return placed.join(first, "passage").select(
         F.col("id").alias("doc_id"),
@@ -287,5 +311,5 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
     """
     gone = passages.where("removed").groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
     gone = gone.agg(F.flatten(F.collect_list(F.array("word", "n_words"))).alias("_gone"))
-    joined = docs.join(gone, (docs[id_col] == gone["_id"]) & (F.xxhash64(docs[text_col]) == gone["_mark"]), "left")
+    joined = docs.join(gone, (docs[id_col] == gone["_id"]) & (F.hash(docs[text_col].cast("string")) == gone["_mark"]), "left")
     return joined.select(*(docs[c] for c in docs.columns), "_gone").mapInArrow(_cut(text_col), docs.schema)
