@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca import config as C
-from comarca.plans import census, directory, linkage, registry, reports, revisions
+from comarca.plans import census, directory, linkage, planning, registry, reports, revisions
 from comarca.plans.checks import model_key_checks
 from comarca.plans.sql import run_statements
 from comarca.plans.model import build_model, report_inputs, report_inputs_from_model
@@ -321,6 +321,16 @@ def orphan_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tidy, centres = census.census_tidy(_cells(spark, tables_dir)), _centres(spark, tables_dir)
+    listings = registry.all_listings(_registry(spark, tables_dir))
+    return planning.report_reconciliation(tidy, directory.province_dim(centres), listings, directory.centre_facts(centres))
+
+
+def school_demand_outlook_job(spark: SparkSession, tables_dir: str, years: int = 5) -> DataFrame:
+    return planning.school_demand_outlook(_inputs(spark, tables_dir), census.census_tidy(_cells(spark, tables_dir)), years)
+
+
 # Whole jobs ---------------------------------------------------------------
 
 

@@ -28,6 +28,12 @@ def school_table(registry: DataFrame) -> DataFrame:
     return _mainstream(registry).select("school_id", _department_id().alias("department_id"))
 
 
+def all_listings(registry: DataFrame) -> DataFrame:
+    """Department code of every listing, and whether it is a mainstream school."""
+    mainstream = F.coalesce(F.col("mainstream") == C.MAINSTREAM_TRUE, F.lit(False))
+    return registry.select(_department_id().alias("department_id"), mainstream.alias("mainstream"))
+
+
 def school_table_flags(registry: DataFrame) -> DataFrame:
     """Mainstream listings with one 0/1 flag per level (kindergarten,
     primary, secondary); a level cell counts only when it is exactly '1'."""

@@ -18,6 +18,7 @@ from comarca.plans import census_sql as cs
 from comarca.plans import directory_sql as ds
 from comarca.plans import linkage_sql as ls
 from comarca.plans import model_sql as ms
+from comarca.plans import planning_sql as pls
 from comarca.plans import registry_sql as rs
 from comarca.plans import reports_sql as ps
 
@@ -65,6 +66,8 @@ CENSUS = {
     "centre_capacity_bands": (jobs.centre_capacity_bands_job, ps.CENTRE_CAPACITY_BANDS_SQL),
     "large_centre_access": (jobs.large_centre_access_job, ps.LARGE_CENTRE_ACCESS_SQL),
     "centre_school_relation": (jobs.centre_school_relation_job, ps.CENTRE_SCHOOL_RELATION_SQL),
+    "report_reconciliation": (jobs.report_reconciliation_job, pls.REPORT_RECONCILIATION_SQL),
+    "school_demand_outlook": (jobs.school_demand_outlook_job, pls.SCHOOL_DEMAND_OUTLOOK_SQL),
     "model_key_checks": (jobs.model_key_checks_job, ms.MODEL_KEY_CHECKS_SQL),
 }
 
