@@ -6,13 +6,14 @@ All names, codes and addresses below are made up for the tests.
 from __future__ import annotations
 
 import csv
+import io
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from comarca.sources import tables
+from comarca.sources import tables, workbook
 from comarca.sources.ingest import read_census_workbooks, read_centres_csv, read_school_workbooks
 from comarca.sources.workbook import read_workbook_grids
 
@@ -180,3 +181,22 @@ def test_parquet_tables_widen_narrower_numbers(spark, scratch_dir):
     pq.write_table(wrong, os.path.join(other, "census_cells.parquet"))
     with pytest.raises(Exception):
         tables.census_cells(spark, other).collect()
+
+
+def test_plain_rows_and_the_parser_read_a_sheet_alike():
+    cells = '<c r="A1"><v>7.0</v></c><c r="B1" s="2"/><c r="C1" t="inlineStr"><is><t>a &amp; b_x000A_&#13;</t></is></c><c r="D1" t="s"><v>0</v></c><c r="AB1" t="str"><v>x</v></c><c r="AC1" t="inlineStr"><is><t></t></is></c>'
+    others = ['<c r="A4"><f>1+1</f><v>2</v></c>', '<c><v>5</v></c>', '<c r="A4" t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r></is></c>', '<!-- <c r="A4"><v>1</v></c> -->']
+    row = lambda n, inner: f'<row r="{n}" spans="1:29">{inner}</row>'
+    for other, plain in [*((o, 2) for o in others), (cells, None)]:
+        inner = row(1, cells) + row(3, "") + row(4, other) + row(5, cells)
+        xml = f'<?xml version="1.0" encoding="UTF-8"?>\n<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{inner}</sheetData></worksheet>'.encode()
+        want = list(workbook._parsed_rows(io.BytesIO(xml), ["shared"]))
+        assert want[0] == (0, {0: "7", 2: "a & b\n\r", 3: "shared", 27: "x", 28: ""})
+        found, rows = [], workbook._plain_rows(io.BytesIO(xml), ["shared"])
+        while True:
+            try:
+                found.append(next(rows))
+            except StopIteration as end:
+                assert end.value == plain
+                break
+        assert found == want[:plain]
