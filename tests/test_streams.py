@@ -156,3 +156,22 @@ def test_sink_compaction_counts_each_batch_once(spark, scratch_dir):
     assert compact(spark, root, merge) == 2
     got = sorted((r["batch_id"], r["department_id"], r["n"]) for r in committed_rows(spark, root).collect())
     assert got == [(2, 1, 121), (2, 2, 141)]
+
+
+def test_streams_take_files_by_their_size(spark, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    sheet = {0: [None, "AREA # 06001", "Azul", None], **{i + 1: [None, i, 10, None] for i in range(20)}}
+    for i in range(12):
+        write(os.path.join(landing, f"sheet-{i}.xlsx"), sheet)
+
+    def batches(name: str) -> int:
+        state, ck = (os.path.join(scratch_dir, name, n) for n in ("state", "ck"))
+        start_population_stream(spark, landing, state, ck).awaitTermination()
+        assert [r["pop_total"] for r in population_wide_current(spark, state).collect()] == [12 * 200]
+        return len([f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()])
+
+    assert batches("small files") == 1
+    size = os.path.getsize(os.path.join(landing, "sheet-0.xlsx"))
+    monkeypatch.setattr("comarca.sources.workbook._TRIGGER_BYTES", 5 * size)
+    assert 1 < batches("large files") < 12
