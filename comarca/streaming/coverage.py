@@ -53,7 +53,9 @@ def start_population_stream(
     target = f"{state_dir.rstrip('/')}/{PARTIALS}"
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the plan reads the sheets several times
         write_batch(census.band_partials(census.census_tidy_positions(batch)), target, batch_id)
+        batch.unpersist()
 
     return _start(cells, "population_wide", checkpoint_dir, write_partials, "append")
 
