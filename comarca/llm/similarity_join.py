@@ -11,7 +11,7 @@ Steps, each a Spark job over all rows:
 1. Texts with equal shingle sets become one class, so copies cost a row each.
 2. Each set names the shingles of smallest hash. Two linked sets share fewer than
    SHARED of them with a chance of MISS, less than that of a hash collision.
-   Shingles that a sample shows in very many texts are named apart from the
+   Shingles that very many texts hold are named apart from the
    rest, and only by texts that consist of them for the most part.
 3. Classes with the same first shingle form a group, in parts of bounded size.
 4. The matrix is joined with the named shingles of every class. Classes meet a
@@ -40,8 +40,10 @@ from comarca.llm.words import SPACE, U, list_column, ragged, run_sums, set_keys,
 GROUP = 512
 #: Named shingles that linked texts share, and the chance that two share fewer.
 SHARED, MISS = 5, 1e-12
-#: Texts sampled to find shingles that very many texts hold, and in how many of them.
-SAMPLE, FREQUENT = 8192, 8
+#: Texts that hold a frequent shingle: at least so many, and this share of all.
+FREQUENT, SHARE = 8, 1 / 1024
+#: Shingles are counted in 2^SLOT_BITS slots by their hash, which are summed up by ranges.
+SLOT_BITS, RANGE = 20, 4096
 
 
 def similar_texts(
@@ -104,18 +106,36 @@ def without_similar(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id",
 
 
 def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of shingles in many of the sampled texts, at most 2^20 of them."""
-    every = max(1, docs.count() // SAMPLE)
-    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
+    """For each slot of shingle hashes, whether it has one that very many texts hold.
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Every text is counted. Each task sums its texts up in one table of slots, and a
+    slot is frequent by what it has above the usual count of its range.
+    """
+    least = max(FREQUENT, docs.count() * SHARE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in slices(batches):
             values, _ = shingle_sets(words_of(batch.column("text"), SPACE), size)
-            yield pa.record_batch([pa.array(values.view(np.int64))], ["token"])
+            np.add.at(counts, slot(values), 1)
+        ranges = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in counts.reshape(-1, RANGE)]
+        yield pa.record_batch([pa.array(np.arange(len(ranges))), pa.array(ranges, pa.binary())], ["range", "counts"])
+
+    def judge(table: pa.Table) -> pa.Table:
+        total = np.zeros(RANGE, np.int64)
+        for part in table.column("counts"):
+            total += np.frombuffer(part.as_buffer(), f"u{len(part.as_buffer()) // RANGE}")
+        often = np.flatnonzero(total - np.median(total) >= least)
+        return pa.table({"slot": pa.array(often + table.column("range")[0].as_py() * RANGE, pa.int64())})
+
+    counts = docs.select("text").mapInArrow(count, "range long, counts binary")
+    found = np.zeros(1 << SLOT_BITS, bool)
+    found[counts.groupBy("range").applyInArrow(judge, "slot long").toArrow().column("slot").to_numpy()] = True
+    return found
+
 
-    counts = sample.select("text").mapInArrow(shingles, "token long").groupBy("token").count()
-    rows = counts.where(F.col("count") >= FREQUENT).orderBy(F.desc("count")).limit(1 << 20).toArrow()
-    return np.sort(rows.column("token").to_numpy().astype(np.int64).view(U))
+def slot(values: np.ndarray) -> np.ndarray:
+    return (values >> U(64 - SLOT_BITS)).astype(np.int64)
 
 
 def smallest(values: np.ndarray, at: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,9 +182,7 @@ def _facts(frequent, size: int, percent: int) -> Callable:
         often = frequent.value
         for batch in slices(batches):
             values, at = shingle_sets(words_of(batch.column("text"), SPACE), size)
-            common = np.zeros(len(values), bool)
-            if len(often):
-                common = often[np.minimum(np.searchsorted(often, values), len(often) - 1)] == values
+            common = often[slot(values)]
             named, ends, least = named_shingles(values, at, common, percent)
             head = np.append(named, U(0))[ends[:-1]].view(np.int64)
             columns = [batch.column("id"), pa.array(np.diff(at)), *set_keys(values, at), pa.array(head), list_column(named, ends), pa.array(least)]

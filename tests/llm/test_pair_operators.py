@@ -7,13 +7,16 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from comarca.llm import repeated_passages as passages
+from comarca.llm import similarity_join
 from comarca.llm.components import connected_components
 from comarca.llm.embedding_links import RECALL, link_embeddings, recall
 from comarca.llm.repeated_passages import repeated_passages, without_passages
 from comarca.llm.similarity_join import similar_texts, without_similar
+from comarca.llm.words import SPACE, shingle_sets, words_of
 
 DOCS = "doc_id long, text string, id string, n int, g string"  # the last three clash with inner names
 
@@ -185,3 +188,12 @@ def test_a_large_group_does_not_hide_lost_small_ones():
     assert recall(large | small, large | {i: 2 for i in small}) == pytest.approx(2 / 3)
     assert recall(large | small, large | small) == 1 > RECALL > recall(large | small, small)
     assert recall({1: 0}, {}) == 1
+
+
+def test_frequent_shingles_are_counted_in_every_text(spark):
+    # The phrase stands only in texts that a sample of every second one leaves out.
+    phrase = "pmod(xxhash64(id), 2) = 1 and id % 50 = 0"
+    docs = spark.range(17_000).selectExpr("id", f"if({phrase}, 'all rights are reserved here', concat('w', id, ' a b c d')) as text")
+    values, _ = shingle_sets(words_of(pa.array(["all rights are reserved here"]), SPACE), 5)
+    often = similarity_join._frequent(docs, 5)
+    assert often[similarity_join.slot(values)].all() and often.sum() == 1
