@@ -3,8 +3,9 @@
 A text's strength is a weighted sum of features of its form: shares of kinds of
 characters, repeated words, lengths. The weights make a preferred text likely to
 beat the other one of its pair, by logistic loss on the difference of their
-features. Pairs come from a bounded sample of labelled texts. The strength at
-the quantile that the worse label's share sets becomes the cut.
+features. All labelled texts take part, in parts that are trained side by side and
+averaged. The strength at the quantile that the worse label's share sets becomes the
+cut.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from comarca.llm.tables import stored
 from comarca.llm.words import SPACE, distinct, run_sums, slices, text_bytes, find_words
 
-#: Labelled texts sampled, pairs drawn from them, and the score at the cut.
-SAMPLE, PAIRS, CUT = 6000, 60_000, 0.7
+#: Labelled texts trained on together, pairs drawn from them, and the score at the cut.
+PART, PAIRS, CUT = 6000, 60_000, 0.7
 _KINDS = [np.isin(np.arange(256), list(k)) for k in (b"#$%&*@^~", b"|<>{}[]\\_=/", b"!?", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b".,;:", b"\n", b" ")]
 
 
 class Model(NamedTuple):
-    low: np.ndarray  # features' range in the sample
+    low: np.ndarray  # features' range
     high: np.ndarray
     weights: np.ndarray
     cut: float
@@ -57,13 +60,17 @@ def expand(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.concatenate([x, np.sqrt(x), x > 0.02, x > 0.1], 1)
 
 
-def train(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 3) -> Model:
-    low, high = np.quantile(x, [0.005, 0.995], axis=0) if len(x) else np.zeros((2, x.shape[1]))
-    z = expand(x, low, high)
+def feature_range(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Where nearly all features lie: a row of low ends and one of high ends."""
+    return np.quantile(x, [0.005, 0.995], axis=0)
+
+
+def train(z: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 3) -> np.ndarray:
+    """Weights of expanded features by pairs of a better and a worse text."""
     w = np.zeros(z.shape[1])
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
-        return Model(low, high, w, 0.0, 1.0)
+        return np.full_like(w, np.nan)
     rng = np.random.default_rng(seed)
     ahead = z[rng.choice(better, pairs)] - z[rng.choice(worse, pairs)]
     spread = np.full_like(w, 1e-6)
@@ -73,8 +80,7 @@ def train(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 3) ->
             slope = d.T @ (1 / (1 + np.exp(np.clip(d @ w, -30, 30)))) / len(part) - 1e-4 * w
             spread += slope**2
             w += 0.2 * slope / np.sqrt(spread)
-    strength = z @ w
-    return Model(low, high, w, float(np.quantile(strength, len(worse) / len(x))), float(max(strength.std(), 1e-9)))
+    return w
 
 
 def score(model: Model, x: np.ndarray) -> np.ndarray:
@@ -88,22 +94,48 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         x = features(batch.column("text"))
         rows = pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), x.shape[1]).cast(pa.list_(pa.float64()))
-        yield pa.record_batch([batch.column("good"), rows], ["good", "x"])
+        yield pa.record_batch([batch.column("id"), rows], ["id", "x"])
+
+
+def _mean_of_parts(rows: DataFrame, find: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """The mean of what ``find`` gets from the features and labels of each part,
+    or None if it gets nothing from any."""
+
+    def found(table: pa.Table) -> pa.Table:
+        good = table.column("good").to_numpy().astype(bool)
+        x = table.column("x").combine_chunks().flatten().to_numpy().reshape(len(good), -1)
+        order = np.lexsort((*x.T, good))  # the same model whatever order the rows came in
+        return pa.table({"part": table.column("part")[:1], "found": pa.array([find(x[order], good[order]).reshape(-1)])})
+
+    parts = rows.groupBy("part").applyInArrow(found, "part long, found array<double>").toArrow().sort_by("part")
+    values = np.array(parts.column("found").to_pylist(), float)
+    values = values[~np.isnan(values).any(1)] if len(values) else values
+    return values.mean(0) if len(values) else None
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE) -> Model:
-    """Train on about ``sample`` labelled texts at most, picked by a hash of
-    their id. Labels that are null are left out; without two kinds of labels all
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", part_rows: int = PART) -> Model:
+    """Train on every labelled text, in parts of about ``part_rows`` picked by a
+    hash of their id: each part gives weights and a cut, and the model has their
+    means. Labels that are null are left out; without two kinds of labels all
     texts get the same score."""
     labels = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good")).where("id is not null and good is not null")
-    every = max(1, labels.count() // sample)
-    picked = F.broadcast(labels.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0))  # sample rows at most
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(picked, "id")
-    rows = texts.select("good", "text").mapInArrow(_features, "good boolean, x array<double>").toArrow()
-    good = rows.column("good").to_numpy().astype(bool)
-    x = np.array(rows.column("x").to_pylist(), float).reshape(len(good), -1 if len(good) else features(pa.array([""])).shape[1])
-    order = np.lexsort((*x.T, good))  # the same model whatever order the rows came in
-    return train(x[order], good[order])
+    parts = max(1, labels.count() // part_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = texts.mapInArrow(_features, texts.select("id").schema.add("x", ArrayType(DoubleType()))).join(labels, "id")
+    rows = stored(rows.select("good", "x", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")), "quality-features")
+
+    ends = _mean_of_parts(rows, feature_range)
+    low, high = np.zeros((2, features(pa.array([""])).shape[1])) if ends is None else ends.reshape(2, -1)
+    weights = _mean_of_parts(rows, lambda x, good: train(expand(x, low, high), good))
+    if weights is None:
+        return Model(low, high, np.zeros(4 * len(low)), 0.0, 1.0)
+
+    def cut(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+        strength = expand(x, low, high) @ weights
+        return np.array([np.quantile(strength, 1 - good.mean()), strength.std()])
+
+    at, scale = _mean_of_parts(rows, cut)
+    return Model(low, high, weights, float(at), float(max(scale, 1e-9)))
 
 
 def _score(model: Model) -> Callable:

@@ -170,6 +170,14 @@ def test_texts_in_several_languages_stay_in_the_corpus(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(120), 200]
 
 
+def test_every_labelled_text_counts_for_the_quality_model(spark):
+    docs = spark.range(13_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'plain words', 'loud words!') as text", "id % 2 = 0 as quality")
+    # One very long text, which a sample of every second one leaves out.
+    left_out = docs.where("pmod(xxhash64(doc_id), 2) = 1").first().doc_id
+    docs = docs.selectExpr("doc_id", f"if(doc_id = {left_out}, repeat('long ', 100000), text) as text", "int(quality) as quality")
+    assert quality.fit(docs.drop("quality"), docs.drop("text"), part_rows=100).high[-1] > np.log1p(11)
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8)))
@@ -180,5 +188,8 @@ def test_quality_of_held_out_texts(spark):
     model = quality.fit(docs.drop("quality").where("doc_id < 300"), docs.drop("text"))
     scores = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
     assert all((scores[i] >= quality.CUT) == bool(i % 2) for i in range(300, 400))
+    parts = quality.fit(docs.drop("quality").where("doc_id < 300"), docs.drop("text"), part_rows=20)
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, parts).collect()}
+    assert all((scores[i] >= quality.CUT) == bool(i % 2) for i in range(300, 400))
     odd = quality.score_quality(table(spark, ODD), quality.fit(docs.limit(0), docs.limit(0))).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
