@@ -124,3 +124,11 @@ def test_prefix_offsets_with_and_without_checkpoint(spark, checkpoint):
         want[(s, b)] = total
         total += n
     assert got == want
+
+
+def test_carry_forward_keeps_its_partitions_apart(spark):
+    rows = spark.range(2000).select(F.concat(F.lit("s"), F.col("id") % 40).alias("source"), F.floor(F.col("id") / 40).alias("pos"))
+    filled = carry_forward(rows, ["source"], "pos", {"v": F.when(F.col("pos") % 7 == 0, F.col("pos"))})
+    assert filled.where("v is distinct from pos - pos % 7").count() == 0
+    filled = filled.withColumn("part", F.spark_partition_id()).cache()
+    assert filled.select("part").distinct().count() > 4  # of 8, for 40 sources
