@@ -33,6 +33,9 @@ from comarca.streaming.sink import committed_rows, compact, latest_rows, write_b
 PARTIALS = "band_partials"
 SHEETS = "sheet_partials"
 CURRENT = "counts"
+# Parts of the state of running counts. It has a row per department, and every part
+# is read and written again in each micro-batch.
+STATE_PARTS = 8
 
 
 def _start(stream: DataFrame, name: str, checkpoint_dir: str, sink, output_mode: str) -> StreamingQuery:
@@ -41,6 +44,17 @@ def _start(stream: DataFrame, name: str, checkpoint_dir: str, sink, output_mode:
     return writer.foreachBatch(sink).trigger(availableNow=True).start()
 
 
+def _start_counts(spark: SparkSession, counts: DataFrame, name: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep the complete ``counts`` under ``out_dir``. A stream takes the session's
+    number of shuffle partitions for its state when it starts."""
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(parts), STATE_PARTS)))
+    try:
+        return _start(counts, name, checkpoint_dir, _complete_to(f"{out_dir.rstrip('/')}/{CURRENT}"), "complete")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
 # Department populations ------------------------------------------------------
 
 
@@ -135,7 +149,7 @@ def start_centre_counts_stream(spark: SparkSession, csv_dir: str, out_dir: str,
         F.count(F.lit(1)).alias("centres"),
         F.count(F.when(F.col("capacity") > C.LARGE_CENTRE_SEATS, F.lit(1))).alias("large_centres"),
     )
-    return _start(counts, "centre_counts", checkpoint_dir, _complete_to(f"{out_dir.rstrip('/')}/{CURRENT}"), "complete")
+    return _start_counts(spark, counts, "centre_counts", out_dir, checkpoint_dir)
 
 
 def start_school_counts_stream(
@@ -151,7 +165,7 @@ def start_school_counts_stream(
         F.count(F.lit(1)).alias("schools"),
         F.count(F.when(F.col("has_level"), F.lit(1))).alias("with_level"),
     )
-    return _start(counts, "school_counts", checkpoint_dir, _complete_to(f"{out_dir.rstrip('/')}/{CURRENT}"), "complete")
+    return _start_counts(spark, counts, "school_counts", out_dir, checkpoint_dir)
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -29,14 +29,19 @@ COMPACTED = "compacted"
 COMPACTIONS = "compactions"
 
 
+def _row(spark: SparkSession, **values: int | str) -> DataFrame:
+    """A table of one row that a single task writes; whole numbers are longs."""
+    typed = [F.lit(v).cast("bigint" if isinstance(v, int) else "string").alias(name) for name, v in values.items()]
+    return spark.range(0, 1, 1, 1).select(*typed)
+
+
 def write_batch(batch: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows and commit them."""
     base = root.rstrip("/")
     # A leading letter keeps the attempt a text partition value.
     attempt = "a" + uuid.uuid4().hex
     batch.write.mode("errorifexists").parquet(f"{base}/{DATA}/batch_id={batch_id}/attempt={attempt}")
-    commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-    commit.write.mode("append").parquet(f"{base}/{COMMITS}")
+    _row(batch.sparkSession, batch_id=batch_id, attempt=attempt).write.mode("append").parquet(f"{base}/{COMMITS}")
 
 
 def _chosen(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +110,7 @@ def compact(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFra
     base = root.rstrip("/")
     attempt = "a" + uuid.uuid4().hex
     merged.write.mode("errorifexists").parquet(f"{base}/{COMPACTED}/through={through}/attempt={attempt}")
-    commit = spark.createDataFrame([(through, attempt)], "through bigint, attempt string")
-    commit.write.mode("append").parquet(f"{base}/{COMPACTIONS}")
+    _row(spark, through=through, attempt=attempt).write.mode("append").parquet(f"{base}/{COMPACTIONS}")
     return through
 
 

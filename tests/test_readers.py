@@ -200,3 +200,24 @@ def test_plain_rows_and_the_parser_read_a_sheet_alike():
                 assert end.value == plain
                 break
         assert found == want[:plain]
+
+
+def test_blocks_of_plain_rows_give_the_parsers_cells():
+    cells = '<c r="A{0}"><v>7.0</v></c><c r="B{0}" s="2"/><c r="C{0}" s="12" t="inlineStr"><is><t xml:space="preserve">a > b &amp; c_x000A_é</t></is></c><c r="D{0}" t="s"><v>0</v></c><c r="AB{0}" t="str"><v>007</v></c><c r="AC{0}" t="inlineStr"><is><t></t></is></c><c r="AD{0}" s="1"><v>-12</v></c>'
+    rows = [f'<row r="{n}" spans="1:29">{cells.format(n) if n % 10 else ""}</row>' for n in range(1, 12_001, 3)]
+    for last, left in (("", None), ('<row r="12005"><c r="A12005"><f>1+1</f><v>2</v></c></row>', True), ('<row r="12005"><c r="A12005" t="s" s="1"><v>0</v></c></row>', True)):
+        xml = f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{"".join(rows)}{last}</sheetData></worksheet>'.encode()
+        want = list(workbook._parsed_rows(io.BytesIO(xml), ["shared"]))
+        found, blocks = [], workbook._plain_blocks(io.BytesIO(xml), pa.array(["shared"]))
+        while True:
+            try:
+                block = next(blocks)
+            except StopIteration as end:
+                assert end.value == (len(found) if left else None)
+                break
+            given = {row: {} for row in block.rows.tolist()}
+            for at, column, text in zip(block.at.tolist(), block.column.tolist(), block.text.to_pylist(), strict=True):
+                given[int(block.rows[at])][column] = text
+            found += given.items()
+        assert found == want[: len(found)] and len(found) > 1000
+        assert left or len(found) == len(want)

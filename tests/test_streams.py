@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from comarca.plans import census, directory
-from comarca.schemas import CULTURE_CENTRES, without
+from comarca.schemas import CULTURE_CENTRES, SCHOOL_REGISTRY, without
 from comarca.sources import tables
 from comarca.streaming.coverage import (
     compact_population_state,
@@ -17,6 +17,7 @@ from comarca.streaming.coverage import (
     population_wide_current,
     start_centre_counts_stream,
     start_population_stream,
+    start_school_counts_stream,
 )
 
 from .compare import multiset
@@ -175,3 +176,21 @@ def test_streams_take_files_by_their_size(spark, scratch_dir, monkeypatch):
     size = os.path.getsize(os.path.join(landing, "sheet-0.xlsx"))
     monkeypatch.setattr("comarca.sources.workbook._TRIGGER_BYTES", 5 * size)
     assert 1 < batches("large files") < 12
+
+
+def test_state_of_counts_has_few_parts(spark, scratch_dir):
+    # One made-up registry sheet; the state has a row per department.
+    names = without(SCHOOL_REGISTRY, "source", "pos").names
+    landing, state, ck = (os.path.join(scratch_dir, n) for n in ("landing", "state", "ck"))
+    os.makedirs(landing)
+    listing = {"school_id": 1, "locality_id": 6427010, "mainstream": "1", "nursery": "1"}
+    write(os.path.join(landing, "a.xlsx"), {6: names, 7: [listing.get(n) for n in names]})
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start_school_counts_stream(spark, landing, state, ck).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert [tuple(r) for r in current_counts(spark, state).collect()] == [(6427, 1, 1)]
+    assert len([p for p in os.listdir(os.path.join(ck, "state", "0")) if p.isdigit()]) <= 8
