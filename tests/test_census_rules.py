@@ -74,3 +74,14 @@ def test_box_numbers_with_one_outlier_and_with_equal_values(spark):
     found = {r.g: r for r in box_summary(spark.createDataFrame(values, "g string, v long"), ["g"], "v").collect()}
     assert (found["a"].q1, found["a"].q3, found["a"].n, found["a"].outliers) == (2.25, 4.75, 6, 1)
     assert (found["b"].q1, found["b"].q3, found["b"].outliers) == (7.0, 7.0, 0)
+
+
+def test_names_are_mended_once_per_printed_name(spark, capsys):
+    # Made-up rows: one department under two spellings, and one capital district.
+    rows = [(6427, " Villa ", 4, 1), (6427, "Villa", 4, 2), (6427, "Villa", 7, None), (2007, "Comuna 1", 13, 5)]
+    bands = census.band_partials(spark.createDataFrame(rows, "department_id long, department string, age long, people long"))
+    found = {r["department_id"]: (r["department"], r["pop_total"]) for r in bands.collect()}
+    assert len(found) == 2 and found[6427] == ("Villa", 3)
+    bands.explain()
+    plan = capsys.readouterr().out
+    assert "regexp_replace" not in plan[plan.rindex("HashAggregate") :]
