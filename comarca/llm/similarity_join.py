@@ -14,10 +14,13 @@ Steps, each a Spark job over all rows:
    Shingles that very many texts hold are named apart from the
    rest, and only by texts that consist of them for the most part.
 3. Classes with the same first shingle form a group, in parts of bounded size.
-4. The matrix is joined with the named shingles of every class. Classes meet a
-   group that holds enough of these.
+4. The matrix keeps shingles that several groups hold. It is joined with the named
+   shingles of every class, less its most widespread ones. Classes meet a group
+   that holds enough of these and is larger than their own: of two groups, only
+   the smaller one's classes look the other up.
 5. Each group is opened in one place with the classes that met it. A group
-   met by very many is opened in several places.
+   met by very many is opened in several places. Only texts of opened groups and
+   of classes that met one are shuffled.
 6. Components of the links give each text the smallest id it reaches.
 """
 
@@ -29,7 +32,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.components import connected_components
@@ -40,6 +43,8 @@ from comarca.llm.words import SPACE, U, list_column, ragged, run_sums, set_keys,
 GROUP = 512
 #: Named shingles that linked texts share, and the chance that two share fewer.
 SHARED, MISS = 5, 1e-12
+#: The largest bitmap of ids has 2^MOST_BITS bits, which are 16 MB.
+MOST_BITS = 27
 #: Texts that hold a frequent shingle: at least so many, and this share of all.
 FREQUENT, SHARE = 8, 1 / 1024
 #: Shingles are counted in 2^SLOT_BITS slots by their hash, which are summed up by ranges.
@@ -68,12 +73,14 @@ def similar_texts(
     classes = stored(classes, "shingle-classes")
     crowds = classes.groupBy("head").agg(F.ceil(F.count("id") / GROUP).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    grouped = stored(classes.join(crowds, "head", "left").select("id", *keys, "n", F.xxhash64("head", part).alias("g")), "shingle-groups")
+    grouped = classes.join(crowds, "head", "left").select("id", *keys, "n", F.xxhash64("head", part).alias("g"))
+    held = F.count("id").over(Window.partitionBy("g"))  # leads the group's number, so larger groups have larger ones
+    grouped = stored(grouped.withColumn("g", F.shiftleft(held, 48) + F.pmod("g", F.lit(1 << 48))), "shingle-groups")
 
-    named = stored(facts.select("id", *keys, "named", "least").join(grouped, ["id", *keys]).select("id", "n", "g", "named", "least"), "shingle-names")
-    asked = named.select(F.explode("named").alias("token"), "id", "g", "n", "least")
+    named = facts.select("id", *keys, "named", "least").join(grouped, ["id", *keys])
+    asked = stored(_asked(named.select(F.explode("named").alias("token"), "id", "g", "n", "least")), "shingle-names")
     matrix = asked.groupBy("token", F.col("g").alias("h")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    met = asked.join(matrix, "token").where(f"g != h and low * {percent} <= n * 100 and high * 100 >= n * {percent}")
+    met = asked.where("not spared").join(matrix, "token").where(f"g < h and low * {percent} <= n * 100 and high * 100 >= n * {percent}")
     met = stored(met.groupBy(F.col("h").alias("g"), "id").agg(F.count("token").alias("both"), F.min("least").alias("least")).where("both >= least").select("g", "id"), "shingle-met")
 
     places = grouped.groupBy("g").agg(F.count("id").alias("held")).join(met.groupBy("g").agg(F.count("id").alias("asks")), "g", "left")
@@ -81,8 +88,9 @@ def similar_texts(
     held = grouped.join(places, "g").select("id", "g", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.lit(True).alias("held"))
     asks = met.join(places, "g").select("id", "g", F.pmod(F.xxhash64("id"), "places").cast("int").alias("place"), F.lit(False).alias("held"))
     opened = stored(held.union(asks), "shingle-opened")
-    packets = 1 + opened.count() // (2 * GROUP)
-    texts = opened.join(docs, "id").withColumn("packet", F.pmod(F.xxhash64("g", "place"), F.lit(packets)))
+    rows = opened.count()
+    packets = 1 + rows // (2 * GROUP)
+    texts = opened.join(_with_ids(docs, opened, rows), "id").withColumn("packet", F.pmod(F.xxhash64("g", "place"), F.lit(packets)))
     links = texts.groupBy("packet").applyInArrow(_open(size, percent), "a long, b long")
 
     found = connected_components(links)
@@ -105,6 +113,42 @@ def without_similar(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id",
     return kept.dropDuplicates([id_col, "_text"]).drop("_text")
 
 
+def _asked(named: DataFrame) -> DataFrame:
+    """The named shingles that more than one group holds, and which of them their texts spare.
+
+    A text doesn't look up its most widespread shingles, and has to share as many
+    fewer with a group. It spares less than it has to share, so no link is lost.
+    """
+    token, text = Window.partitionBy("token"), Window.partitionBy("id")
+    named = named.withColumn("nth", F.dense_rank().over(token.orderBy("g"))).withColumn("groups", F.max("nth").over(token))
+    shared = named.where("groups > 1").withColumn("nth", F.row_number().over(text.orderBy(F.desc("groups"), "token")))
+    shared = shared.withColumn("spared", F.col("nth") < F.col("least"))
+    least = F.col("least") - F.count_if("spared").over(text)
+    return shared.select("token", "id", "g", "n", least.alias("least"), "spared")
+
+
+def _with_ids(docs: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """``docs`` less nearly all whose id is not among the ``count`` ones of ``wanted``.
+
+    Ids are marked in a bitmap by their hash, so other texts need not be shuffled
+    to be joined with ``wanted``. Its size is bounded; a full one only drops less.
+    """
+    size = 1 << min(MOST_BITS, max(15, (16 * count).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(size)) + 1  # Spark's bitmaps start at 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marked = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for part, found in zip(*bits.toArrow().to_pydict().values(), strict=True):
+        marked[part - 1] = np.frombuffer(found, np.uint8)
+    marked = docs.sparkSession.sparkContext.broadcast(marked.ravel())
+
+    @F.arrow_udf("boolean")
+    def is_marked(place: pa.Array) -> pa.Array:
+        at = place.to_numpy(zero_copy_only=False) - 1
+        return pa.array(marked.value[at >> 3] >> (at & 7) & 1 > 0)
+
+    return docs.where(is_marked(place))
+
+
 def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     """For each slot of shingle hashes, whether it has one that very many texts hold.
 

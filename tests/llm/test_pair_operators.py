@@ -197,3 +197,38 @@ def test_frequent_shingles_are_counted_in_every_text(spark):
     values, _ = shingle_sets(words_of(pa.array(["all rights are reserved here"]), SPACE), 5)
     often = similarity_join._frequent(docs, 5)
     assert often[similarity_join.slot(values)].all() and often.sum() == 1
+
+
+def test_widespread_shingles_are_not_looked_up_by_every_text(spark):
+    # Token 0 is in every group, and each of the others in two texts of different groups.
+    rows = [(t, i, i, 100, 5) for i in range(40) for t in [0, *range(10 * (i // 2) + 1, 10 * (i // 2) + 7)]] + [(-1, 7, 7, 100, 5)]
+    asked = similarity_join._asked(spark.createDataFrame(rows, "token long, id long, g long, n long, least int")).collect()
+    assert len(asked) == 40 * 7
+    assert all(r.spared for r in asked if r.token == 0) and sum(r.spared for r in asked) == 40 * 4
+    assert {r.least for r in asked} == {1}
+
+
+def test_similar_texts_with_widespread_phrases_match_all_pairs(spark):
+    """Made-up texts: pairs of near copies, all with some of the same few phrases."""
+    rng = random.Random(5)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    phrases, rows = [line(6) for _ in range(12)], []
+    for i in range(0, 240, 2):
+        text = " ".join(f"{line(rng.randint(3, 9))} {p}" for p in rng.sample(phrases, 6))
+        words = text.split()
+        for _ in range(rng.randint(1, 3)):
+            words[rng.randrange(len(words))] = "other"
+        rows += [(i, text), (i + 1, " ".join(words))]
+    sets = {i: shingles(t) for i, t in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert 60 < len(links) < 120
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == components(sets, links)
+
+
+def test_texts_without_a_wanted_id_are_left_out_before_the_join(spark):
+    docs = spark.range(20_000).selectExpr("id", "'text' as text")
+    wanted = docs.where("id % 100 = 7").select("id")
+    kept = {r.id for r in similarity_join._with_ids(docs, wanted, 200).collect()}
+    assert kept >= set(range(7, 20_000, 100)) and len(kept) < 1000
+    assert similarity_join._with_ids(docs, wanted.limit(0), 0).count() == 0
